@@ -25,6 +25,12 @@ USER_RULES = {"valid_user_id": "user_id IS NOT NULL"}
 ARTIST_RULES = {"valid_artist_id": "artist_id IS NOT NULL"}
 RULES = {USER.entity: USER_RULES, ARTIST.entity: ARTIST_RULES}
 
+# Silver deduplication keys: key plus change column, so that later changes of
+# a key still reach the history. The key alone would keep only the first
+# change ever seen.
+SILVER_DEDUP = {USER.entity: [USER.key, USER.sequence],
+                ARTIST.entity: [ARTIST.key, ARTIST.sequence]}
+
 
 def drop_columns(df: DataFrame, columns: list[str]) -> DataFrame:
     """Remove columns; names that are absent are ignored."""
@@ -46,6 +52,20 @@ def staging(entity: Entity, df: DataFrame) -> DataFrame:
     return expect_or_drop(df, RULES.get(entity.entity, {}))
 
 
+def silver(entity: Entity, df: DataFrame, dedup_keys: list[str] | None = None) -> DataFrame:
+    """Batch form of an entity's silver step.
+
+    Users and artists keep one row per (key, change) pair, nulls equal to
+    nulls; tracks are cleaned; calendar and plays pass through. The rescue
+    column is always dropped.
+    """
+    df = drop_columns(df, [RESCUE_COL])
+    if entity is TRACK:
+        return clean_track(df)
+    keys = dedup_keys if dedup_keys is not None else SILVER_DEDUP.get(entity.entity)
+    return df.dropDuplicates(keys) if keys else df
+
+
 def history(entity: Entity, staged: DataFrame) -> DataFrame:
     """Type 2 history of an entity from its staging rows (rules re-applied)."""
     staged = expect_or_drop(staged, RULES.get(entity.entity, {}))
@@ -73,6 +93,9 @@ class SourceModel:
     def source(self, entity: Entity) -> DataFrame:
         return read_entity(self.spark, self.folder, entity)
 
+    def silver(self, entity: Entity) -> DataFrame:
+        return silver(entity, self.source(entity))
+
     def staged(self, entity: Entity) -> DataFrame:
         return staging(entity, self.source(entity))
 
