@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import analytics as A
 from strata.operators import scd
-from strata.operators.quality import union_all
+from strata.operators.quality import expect_or_drop, union_all
 from strata.plans.analytics import (AVG_LISTEN_DURATION_PER_DEVICE_SQL,
                                     MOST_STREAMED_TRACKS_PER_WEEK_SQL,
                                     TOP_TRACKS_PER_COUNTRY_SQL, USER_WEEKLY_KPIS_SQL,
@@ -27,6 +27,7 @@ from strata.sources.tables import (ARTIST, DATE, ENTITIES, STREAM, TRACK, USER,
                                    read_entity)
 from strata.session import Workspace
 from strata.streaming import gold as G
+from strata.streaming import kpis as K
 from strata.streaming import silver as S
 
 # Commit time splitting the user change log into two applied batches.
@@ -182,6 +183,34 @@ def scd2_late_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return target.join(late_keys, USER.key, "left_semi")
 
 
+def streaming_user_weekly_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weekly user KPIs maintained batch by batch from play and user change streams.
+
+    Changes arrive in two deliveries split by commit time, with the streams
+    stopped in between; the maintained table ends equal to the batch KPIs.
+    """
+    ws = Workspace.create(spark, "streaming_user_weekly_kpis")
+    user_log, play_log = ws.table("gold", "user_changes"), ws.table("gold", "play_changes")
+    state = K.WeeklyKpiState(
+        plays=cdc_target(ws, STREAM, play_log), users=cdc_target(ws, USER, user_log),
+        cells_table=ws.table("gold", "user_week_cells"), cells_root=ws.path("gold", "cells"),
+        kpi_table=ws.table("gold", "user_weekly_kpis"), kpi_root=ws.path("gold", "kpis"))
+    users, plays = read_entity(spark, sf_dir, USER), read_entity(spark, sf_dir, STREAM)
+    cut = F.lit(LATE_SPLIT_CUT).cast("timestamp_ntz")
+    for arrived in (F.col("loaded_at") <= cut, ~(F.col("loaded_at") <= cut)):
+        expect_or_drop(users.where(arrived), RULES[USER.entity]).write.mode("append") \
+            .format("parquet").option("path", ws.path("gold", "user_changes")) \
+            .saveAsTable(user_log)
+        plays.where(arrived).write.mode("append").format("parquet") \
+            .option("path", ws.path("gold", "play_changes")).saveAsTable(play_log)
+        for log, fn, name in ((user_log, K.apply_users, "users"), (play_log, K.apply_plays, "plays")):
+            spark.catalog.refreshTable(log.replace("`", ""))
+            K.start(spark, spark.readStream.table(log), ws.path("checkpoints", f"kpi_{name}"),
+                    fn, state).awaitTermination()
+    spark.catalog.refreshTable(state.kpi_table.replace("`", ""))
+    return spark.read.table(state.kpi_table)
+
+
 GOLD_DIM_USER_REFERENCE_SQL = GOLD_DIM_USER_SQL
 GOLD_DIM_ARTIST_REFERENCE_SQL = GOLD_DIM_ARTIST_SQL
 GOLD_DIM_TRACK_REFERENCE_SQL = GOLD_DIM_TRACK_SQL

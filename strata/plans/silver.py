@@ -17,6 +17,7 @@ from strata.sources.tables import (ARTIST, DATE, ENTITIES, STREAM, TRACK, USER,
                                    read_entity)
 from strata.session import Workspace
 from strata.streaming import silver as S
+from strata.streaming.kpis import dedup_within_delay
 
 # Commit times cutting the user change log into successive bronze loads.
 USER_LOAD_CUTS = ("2025-04-01 00:00:00", "2025-10-01 00:00:00")
@@ -206,6 +207,25 @@ def per_table_schema_isolation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string, position int")
 
 
+# Event-time delay within which a re-sent play counts as a repeat.
+PLAY_REPEAT_DELAY = "1 day"
+
+
+def bounded_state_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plays deduplicated on stream_id within an event-time delay (bounded state)."""
+    ws = Workspace.create(spark, "bounded_state_dedup")
+    stream = table_source(sf_dir, STREAM).stream(spark, STREAM.schema)
+    table = ws.table("silver", "plays_dedup")
+    q = (dedup_within_delay(stream, STREAM.key, STREAM.sequence, PLAY_REPEAT_DELAY)
+         .writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", ws.path("checkpoints", "plays_dedup"))
+         .option("path", ws.path("silver", "plays_dedup"))
+         .trigger(availableNow=True).toTable(table))
+    q.awaitTermination()
+    spark.catalog.refreshTable(table.replace("`", ""))
+    return spark.read.table(table)
+
+
 SILVER_TRACK_REFERENCE_SQL = SILVER_TRACK_SQL
 SILVER_DATE_SQL = "SELECT * FROM dim_date"
 SILVER_FACT_SQL = "SELECT * FROM fact_stream"

@@ -32,3 +32,18 @@ def test_medallion_end_to_end(spark, sf001):
     from strata.plans import pipeline
     assert_same_rows(pipeline.medallion_end_to_end(spark, sf001), sf001,
                      pipeline.MEDALLION_END_TO_END_SQL)
+
+
+def test_streaming_user_weekly_kpis(spark, sf001):
+    from strata.plans import analytics
+    assert_same_rows(G.streaming_user_weekly_kpis(spark, sf001), sf001,
+                     analytics.USER_WEEKLY_KPIS_SQL)
+
+
+def test_bounded_state_dedup(spark, sf001):
+    from strata.plans import silver
+    got = silver.bounded_state_dedup(spark, sf001)
+    plays = spark.read.parquet(f"{sf001}/fact_stream.parquet").where("stream_timestamp IS NOT NULL")
+    assert got.count() <= plays.count()
+    assert got.select("stream_id").distinct().count() == plays.select("stream_id").distinct().count()
+    assert got.exceptAll(plays).count() == 0
