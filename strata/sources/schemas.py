@@ -104,3 +104,23 @@ def rescue_cast(df: DataFrame, schema: T.StructType, file_col: Column | None = N
     else:
         rescue = F.lit(None).cast("string")
     return df.select(*cols, rescue.alias(RESCUE_COL))
+
+
+def read_rescued(spark: SparkSession, bronze_folder: str, schema: T.StructType) -> DataFrame:
+    """Read every load of a bronze table against a fixed schema, rescuing misfits.
+
+    Each load is read with its own file schema (a load is one write, so its
+    files agree), projected onto ``schema`` by ``rescue_cast`` with the file
+    path kept beside rescued values, and the loads are unioned.
+    """
+    frames = []
+    for load in fs.list_folders(spark, bronze_folder):
+        df = spark.read.parquet(f"{bronze_folder.rstrip('/')}/{load}")
+        frames.append(rescue_cast(df, schema, F.col("_metadata.file_path")))
+    if not frames:
+        return spark.createDataFrame([], T.StructType(
+            list(schema.fields) + [T.StructField(RESCUE_COL, T.StringType())]))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
