@@ -93,6 +93,22 @@ def maintain(ws: Workspace, entity: Entity,
     return G.run_target(ws.spark, cdc_target(ws, entity, flow.table))
 
 
+def maintain_all(ws: Workspace, sources: dict[Entity, Callable[[SparkSession], DataFrame]],
+                 clean: bool = True) -> dict[Entity, DataFrame]:
+    """``maintain`` for several entities, their streams running concurrently."""
+    spark = ws.spark
+    flows = {e: staging_flow(ws, e, src, clean) for e, src in sources.items()}
+    running = {e: G.start_staging(spark, f) for e, f in flows.items()}
+    for e, q in running.items():
+        q.awaitTermination()
+        spark.catalog.refreshTable(flows[e].table.replace("`", ""))
+        record_failures(ws, TARGET_NAMES[e], G.rule_failures(q, flows[e]))
+    targets = {e: cdc_target(ws, e, f.table) for e, f in flows.items()}
+    for q in [G.start_target(spark, t) for t in targets.values()]:
+        q.awaitTermination()
+    return {e: G.finish_target(spark, t) for e, t in targets.items()}
+
+
 def _gold_job(spark: SparkSession, sf_dir: str, entity: Entity) -> DataFrame:
     ws = Workspace.create(spark, TARGET_NAMES[entity])
     return maintain(ws, entity, file_rows(sf_dir, entity))
@@ -138,9 +154,7 @@ def refresh_gold_kpis(ws: Workspace, targets: dict[Entity, DataFrame]) -> dict[s
 
 def run_gold_layer(ws: Workspace, silver_tables: dict[Entity, str]) -> dict[str, DataFrame]:
     """Stage every silver table, maintain every target, refresh the KPIs."""
-    targets = {}
-    for entity in ENTITIES:
-        targets[entity] = maintain(ws, entity, table_rows(silver_tables[entity]), clean=False)
+    targets = maintain_all(ws, {e: table_rows(silver_tables[e]) for e in ENTITIES}, clean=False)
     tables = {STAGING_NAMES[e]: ws.spark.read.table(ws.table("gold", STAGING_NAMES[e]))
               for e in ENTITIES}
     tables.update({TARGET_NAMES[e]: targets[e] for e in ENTITIES})

@@ -165,6 +165,11 @@ def start_target(spark: SparkSession, target: CdcTarget) -> StreamingQuery:
 def run_target(spark: SparkSession, target: CdcTarget) -> DataFrame:
     """Drain the staging log's new rows into the target, then read the target."""
     start_target(spark, target).awaitTermination()
+    return finish_target(spark, target)
+
+
+def finish_target(spark: SparkSession, target: CdcTarget) -> DataFrame:
+    """Read a drained target; a target whose log has no rows yet is created empty."""
     if not spark.catalog.tableExists(_bare(target.table)):
         empty = spark.read.table(target.staging_table).where(F.lit(False))
         snapshot = (scd.latest_per_key(empty, list(target.keys), target.sequence)
