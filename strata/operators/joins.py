@@ -53,7 +53,7 @@ def star_join(spec: Sequence[JoinEntry], how: str = "left") -> DataFrame:
 def version_at(facts: DataFrame, versions: DataFrame, key: str, ts_col: str,
                attrs: Sequence[str], start_col: str = "__START_AT",
                end_col: str = "__END_AT", grain: str = "month",
-               prefix: str = "") -> DataFrame:
+               prefix: str = "", latest=None) -> DataFrame:
     """Attach to each fact the attributes of the version valid at its time.
 
     A version covers [start, end); an open version (null end) covers all
@@ -61,9 +61,13 @@ def version_at(facts: DataFrame, versions: DataFrame, key: str, ts_col: str,
     equi-joined to facts on (key, bucket), then the interval test picks the
     covering one. Each fact is paired only with its key's versions that
     overlap its bucket, not with the whole history of the key, and a fact
-    with no covering version keeps null attributes.
+    with no covering version keeps null attributes. ``latest`` (a scalar
+    column) bounds open versions; by default it is the facts' greatest time,
+    and callers whose facts are expensive to recompute pass a cheaper
+    equivalent bound.
     """
-    latest = facts.select(F.max(ts_col)).scalar()
+    if latest is None:
+        latest = facts.select(F.max(ts_col)).scalar()
     upper = F.coalesce(F.col(end_col), F.greatest(latest.cast(versions.schema[start_col].dataType),
                                                    F.col(start_col)))
     first_bucket = F.trunc(F.to_date(F.col(start_col)), grain)

@@ -60,10 +60,13 @@ def plays_with_versions_at_play_time(spark: SparkSession, sf_dir: str) -> DataFr
     """Each play with the listener and track attributes valid when it happened."""
     model = SourceModel(spark, sf_dir)
     plays = model.plays().select("stream_id", "stream_timestamp", "user_id", "track_id")
+    # The latest play time over all source rows equals that of the type 1 fact (the row
+    # holding it wins its key), and reads one column instead of recomputing the fact.
+    latest = model.source(STREAM).select(F.max("stream_timestamp")).scalar()
     with_user = version_at(plays, model.users(), "user_id", "stream_timestamp",
-                           ["subscription_type", "country"])
+                           ["subscription_type", "country"], latest=latest)
     with_track = version_at(with_user, model.tracks(), "track_id", "stream_timestamp",
-                            ["duration_sec", "durationFlag"])
+                            ["duration_sec", "durationFlag"], latest=latest)
     return with_track.select("stream_id", "stream_timestamp", "user_id", "track_id",
                              "subscription_type", "country", "duration_sec", "durationFlag")
 
