@@ -30,6 +30,9 @@ INITIAL_LOAD_CUT = "2025-10-01 00:00:00"
 PLAY_RUNS_FIRST = dt.datetime(2025, 12, 2)
 PLAY_RUNS_LAST = dt.datetime(2026, 2, 21)
 
+# Type of the play change column, for parsing stored play watermarks.
+_TIMESTAMP = TRACK.schema["updated_at"].dataType
+
 
 def source_reader(spark: SparkSession, sf_dir: str, cut: str | None = None):
     """A function from table name to the source table, optionally as of a commit time."""
@@ -220,9 +223,6 @@ def rows_missed_by_watermark(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
-_TIMESTAMP = TRACK.schema["updated_at"].dataType
-
-
 INCREMENTAL_EXTRACT_SQL = """
 SELECT * FROM dim_user
 WHERE updated_at > (SELECT CAST(cdc AS TIMESTAMP) FROM watermarks WHERE table_name = 'dim_user')
