@@ -19,11 +19,11 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 split_pieces = regex.compile(SPLIT_PATTERN).findall
 
-CACHE_PIECES = 400_000
+CACHE_PIECES = 500_000
 
 
 class PieceCache(dict):
-    """Packed ids by piece; emptied when full, so memory stays bounded."""
+    """Packed ids by piece. A full cache takes no more pieces: frequent ones came first."""
 
     def __init__(self, encode: Callable[[str], bytes], limit: int = CACHE_PIECES):
         super().__init__()
@@ -31,9 +31,9 @@ class PieceCache(dict):
         self.limit = limit
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        packed = self[piece] = self.encode(piece)
+        packed = self.encode(piece)
+        if len(self) < self.limit:
+            self[piece] = packed
         return packed
 
     def join(self, pieces) -> bytes:

@@ -17,7 +17,9 @@ any store that Arrow opens by address.
 from __future__ import annotations
 
 import uuid
+from array import array
 from collections.abc import Iterator
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,7 @@ from strata.sources.tables import read_table
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 END_ID = 2
+TOKEN_ID = attrgetter("id")
 
 
 def _byte_alphabet() -> list[str]:
@@ -58,15 +61,24 @@ class TextEncoder:
     def __init__(self, vocabulary: str, dtype: str):
         from tokenizers import Tokenizer
 
-        model = Tokenizer.from_str(vocabulary).model
-        table = dict(enumerate(_byte_alphabet()))
-
-        def encode_piece(piece: str) -> bytes:
-            symbols = piece.encode().decode("latin-1").translate(table)
-            return pack([token.id for token in model.tokenize(symbols)], dtype)
-
-        self.pieces = PieceCache(encode_piece)
-        self.units = PieceCache(lambda unit: self.pieces.join(split_pieces(" " + unit)))
+        self.model = Tokenizer.from_str(vocabulary).model
+        self.alphabet = "".join(_byte_alphabet())
+        self.typecode = np.dtype(dtype).char
+        self.pieces = PieceCache(self._encode_piece)
+        self.units = PieceCache(self._encode_unit)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        symbols = piece.encode().decode("latin-1").translate(self.alphabet)
+        return array(self.typecode, map(TOKEN_ID, self.model.tokenize(symbols))).tobytes()
+
+    def _encode_unit(self, unit: str) -> bytes:
+        """Ids of a space and the unit; a word before punctuation is looked up as a unit itself."""
+        if unit.isascii() and unit.isalpha():
+            return self._encode_piece(" " + unit)
+        word, *rest = split_pieces(" " + unit)
+        if not rest:
+            return self._encode_piece(word)
+        return (self.units[word[1:]] if len(word) > 1 else self.pieces[word]) + self.pieces.join(rest)
 
     def encode(self, text: str) -> bytes:
         if " ".join(text.split()) != text.replace("\n", " "):
@@ -230,7 +242,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                                                pa.array(ids, pa.binary())],
                                               names=["id", "start", "token_ids"])
 
-    return (shards.repartition("shard")
+    return (shards.repartition(max(1, manifest.count()), "shard")
             .mapInArrow(read_shards, "id long, start long, token_ids binary"))
 
 
