@@ -73,20 +73,24 @@ def user_weekly_kpis(plays: DataFrame, users: DataFrame,
                  F.sum("listen").cast("bigint").alias("total_listen_duration")))
 
 
+def plays_per_user_track(plays: DataFrame) -> DataFrame:
+    """Plays counted per listener and track, so that joins never see a hot track's raw plays."""
+    return (plays.where("user_id is not null").groupBy("user_id", "track_id")
+            .agg(F.count(F.lit(1)).alias("plays")))
+
+
 def top_tracks_per_country(plays: DataFrame, users: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most played tracks per listener country (ties: lower track_id first)."""
-    joined = plays.select("user_id", "track_id").join(
-        users.select("user_id", "country"), "user_id", "inner")
-    counts = joined.groupBy("country", "track_id").agg(F.count(F.lit(1)).alias("total_streams"))
+    joined = plays_per_user_track(plays).join(users.select("user_id", "country"), "user_id", "inner")
+    counts = joined.groupBy("country", "track_id").agg(F.sum("plays").alias("total_streams"))
     ranked = top_k_per_group(counts, ["country"],
                              [F.desc("total_streams"), F.asc_nulls_first("track_id")], k)
     return ranked.select("country", "track_id", "total_streams", "rank")
 
 
-def most_streamed_tracks_per_week(plays: DataFrame, days: int = 28, k: int = 5,
+def most_streamed_tracks_per_week(recent: DataFrame, k: int = 5,
                                   ts_col: str = "stream_timestamp") -> DataFrame:
-    """The ``k`` most played tracks per (calendar year, ISO week) of the trailing window."""
-    recent = trailing_days(plays.select(ts_col, "track_id"), ts_col, days)
+    """The ``k`` most played tracks per (calendar year, ISO week) of ``recent`` plays."""
     counts = (recent.groupBy(calendar_year(F.col(ts_col)).alias("year"),
                              week_of_year(F.col(ts_col)).alias("week"), F.col("track_id"))
               .agg(F.count(F.lit(1)).alias("total_streams")))
@@ -111,23 +115,27 @@ def daily_active_users(plays: DataFrame, ts_col: str = "stream_timestamp") -> Da
 
 def listen_by_duration_flag(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     """Plays, mean listening time and mean completion per track duration bucket."""
-    joined = plays.select("track_id", "listen_duration").join(
+    per_track = (plays.where("track_id is not null").groupBy("track_id")
+                 .agg(F.count(F.lit(1)).alias("plays"), F.count("listen_duration").alias("timed"),
+                      F.sum("listen_duration").alias("listen")))
+    joined = per_track.join(
         tracks.select("track_id", "duration_sec", "durationFlag"), "track_id", "inner")
-    completion = F.when(F.col("duration_sec") > 0,
-                        F.col("listen_duration") / F.col("duration_sec"))
+    has_length = F.col("duration_sec") > 0
+    completion = F.sum(F.when(has_length, F.col("listen") / F.col("duration_sec")))
     return (joined.groupBy("durationFlag")
-            .agg(F.count(F.lit(1)).alias("plays"),
-                 F.avg("listen_duration").cast("double").alias("avg_listen_duration"),
-                 F.avg(completion).cast("double").alias("avg_completion")))
+            .agg(F.sum("plays").alias("plays"),
+                 F.try_divide(F.sum("listen"), F.sum("timed")).cast("double").alias("avg_listen_duration"),
+                 F.try_divide(completion, F.sum(F.when(has_length, F.col("timed"))))
+                 .cast("double").alias("avg_completion")))
 
 
 def top_artists_per_country(plays: DataFrame, users: DataFrame, tracks: DataFrame,
                             k: int = 5) -> DataFrame:
     """The ``k`` most played artists per listener country, through the track dimension."""
-    joined = (plays.select("user_id", "track_id")
+    joined = (plays_per_user_track(plays)
               .join(users.select("user_id", "country"), "user_id", "inner")
               .join(tracks.select("track_id", "artist_id"), "track_id", "inner"))
-    counts = joined.groupBy("country", "artist_id").agg(F.count(F.lit(1)).alias("total_streams"))
+    counts = joined.groupBy("country", "artist_id").agg(F.sum("plays").alias("total_streams"))
     ranked = top_k_per_group(counts, ["country"],
                              [F.desc("total_streams"), F.asc_nulls_first("artist_id")], k)
     return ranked.select("country", "artist_id", "total_streams", "rank")

@@ -27,13 +27,14 @@ def approx_weekly_active_users(plays: DataFrame, users: DataFrame,
                                year_fn: Callable[[Column], Column] = calendar_year,
                                rsd: float = DISTINCT_RSD) -> DataFrame:
     """Estimated distinct users and exact plays per (year, ISO week, subscription type)."""
-    joined = plays.select("user_id", "stream_timestamp").join(
-        users.select("user_id", "subscription_type"), "user_id", "inner")
     ts = F.col("stream_timestamp")
-    return (joined.groupBy(year_fn(ts).alias("year"), week_of_year(ts).alias("week"),
-                           "subscription_type")
+    per_user_week = (plays.where("user_id is not null")
+                     .groupBy("user_id", year_fn(ts).alias("year"), week_of_year(ts).alias("week"))
+                     .agg(F.count(F.lit(1)).alias("plays")))
+    joined = per_user_week.join(users.select("user_id", "subscription_type"), "user_id", "inner")
+    return (joined.groupBy("year", "week", "subscription_type")
             .agg(F.approx_count_distinct("user_id", rsd).alias("approx_active_users"),
-                 F.count(F.lit(1)).alias("total_streams")))
+                 F.sum("plays").alias("total_streams")))
 
 
 def approx_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,

@@ -29,7 +29,7 @@ def kpi_frames(model: SourceModel) -> dict[str, DataFrame]:
     return {
         "user_weekly_kpis": A.user_weekly_kpis(plays, users),
         "top_tracks_per_country": A.top_tracks_per_country(plays, users),
-        "most_streamed_tracks_per_week": A.most_streamed_tracks_per_week(plays),
+        "most_streamed_tracks_per_week": A.most_streamed_tracks_per_week(model.recent_plays()),
         "avg_listen_duration_per_device": A.avg_listen_duration_per_device(plays),
     }
 

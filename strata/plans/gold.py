@@ -146,7 +146,8 @@ def refresh_gold_kpis(ws: Workspace, targets: dict[Entity, DataFrame]) -> dict[s
     frames = {
         "user_weekly_kpis": A.user_weekly_kpis(plays, users),
         "top_tracks_per_country": A.top_tracks_per_country(plays, users),
-        "most_streamed_tracks_per_week": A.most_streamed_tracks_per_week(plays),
+        "most_streamed_tracks_per_week": A.most_streamed_tracks_per_week(
+            A.trailing_days(plays, STREAM.sequence, 28)),
         "avg_listen_duration_per_device": A.avg_listen_duration_per_device(plays),
     }
     return refresh_kpis(ws, frames)

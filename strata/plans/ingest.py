@@ -148,6 +148,8 @@ def ingest_retry_after_failure(spark: SparkSession, sf_dir: str) -> DataFrame:
     spec = IngestSpec("src", USER.table, USER.sequence, "")
     ingestor.land(spec)          # the run stops here: the load is landed, the watermark is not
     ingestor.ingest(spec)        # the retry extracts from the last committed watermark
+    if not ingestor.bronze.loads(USER.table):
+        return spark.createDataFrame([], USER.schema)
     return ingestor.bronze.read(USER.table).distinct()
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.functions.columns import duration_bucket, hyphens_to_spaces
 from strata.operators import scd
+from strata.operators.analytics import trailing_days
 from strata.operators.quality import expect_or_drop
 from strata.sources.tables import (ARTIST, DATE, STREAM, TRACK, USER, Entity,
                                    read_entity)
@@ -111,6 +112,14 @@ class SourceModel:
     def plays(self) -> DataFrame:
         return plays_fact(self.source(STREAM))
 
+    def recent_plays(self, days: int = 28) -> DataFrame:
+        """The play fact of the trailing ``days``.
+
+        Older rows are left out before the latest row per play is found: the
+        filter is on the sequence column, so it never removes a latest row only.
+        """
+        return plays_fact(trailing_days(self.source(STREAM), STREAM.sequence, days))
+
     # Named accessors, for readability at call sites.
     def users(self) -> DataFrame:
         return self.history(USER)

@@ -14,7 +14,7 @@ from strata.operators.quality import union_all
 from strata.plans.model import SILVER_DEDUP, SILVER_TRACK_SQL, clean_track
 from strata.sources.ingest import BronzeSink
 from strata.sources.tables import (ARTIST, DATE, ENTITIES, STREAM, TRACK, USER, Entity,
-                                   read_entity)
+                                   read_entity, table_path)
 from strata.session import Workspace
 from strata.streaming import silver as S
 from strata.streaming.kpis import dedup_within_delay
@@ -27,8 +27,8 @@ PLAY_TABLE_CUT = "2025-10-01 00:00:00"
 
 
 def table_source(sf_dir: str, entity: Entity) -> S.FileSource:
-    """An entity's file in a folder of source tables, as a bronze file source."""
-    return S.FileSource(sf_dir, f"{entity.table}.parquet")
+    """An entity's table in a folder of source tables (a file, or a folder of part files)."""
+    return S.FileSource(table_path(sf_dir, entity.table))
 
 
 def entity_flow(ws: Workspace, entity: Entity, source: S.FileSource,

@@ -42,6 +42,11 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def exists_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a finished write."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible sub-folders of ``path`` (none if it does not exist)."""
     fs, p = _fs(spark, path)

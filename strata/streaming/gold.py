@@ -16,7 +16,8 @@ micro-batch:
 
 Each batch writes a new snapshot folder and then repoints the catalog table
 at it, so readers never see a partial table. The batch id published last is
-kept as a table property; a replayed batch that was already published is
+kept as a table property and in the snapshot's name, so a session whose
+catalog has forgotten the table finds its last snapshot again; a replayed batch that was already published is
 skipped, and recomputing a batch gives the same rows, so results never
 depend on batch boundaries, arrival order or replays.
 """
@@ -33,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import scd
 from strata.operators.quality import expect_or_drop, passes
+from strata.sources import fs
 
 BATCH_PROPERTY = "strata.published_batch"
 
@@ -109,11 +111,38 @@ def published_batch(spark: SparkSession, table: str) -> int:
     return int(props.get(BATCH_PROPERTY, -1))
 
 
+def restore(spark: SparkSession, table: str, root: str) -> None:
+    """Register the last published snapshot under ``root`` if the catalog lacks the table."""
+    if spark.catalog.tableExists(_bare(table)):
+        return
+    published = [(int(name.split("_")[1]), name) for name in fs.list_folders(spark, root)
+                 if name.startswith("batch_") and fs.exists_complete(spark, f"{root}/{name}")]
+    if published:
+        batch_id, name = max(published)
+        _point(spark, table, f"{root}/{name}", batch_id)
+
+
+def stage(snapshot: DataFrame, root: str) -> str:
+    """Write a snapshot that readers do not see yet; returns its folder."""
+    folder = f"{root}/staged_{uuid.uuid4().hex}"
+    snapshot.write.option("compression", "snappy").parquet(folder)
+    return folder
+
+
 def publish(spark: SparkSession, table: str, snapshot: DataFrame, root: str,
             batch_id: int) -> None:
     """Write a new snapshot folder, then point the table at it."""
+    publish_staged(spark, table, stage(snapshot, root), root, batch_id)
+
+
+def publish_staged(spark: SparkSession, table: str, staged: str, root: str, batch_id: int) -> None:
+    """Give a staged snapshot its batch's name and point the table at it."""
     folder = f"{root}/batch_{batch_id:010d}_{uuid.uuid4().hex[:8]}"
-    snapshot.write.option("compression", "snappy").parquet(folder)
+    fs.rename(spark, staged, folder)
+    _point(spark, table, folder, batch_id)
+
+
+def _point(spark: SparkSession, table: str, folder: str, batch_id: int) -> None:
     if spark.catalog.tableExists(_bare(table)):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
         spark.catalog.refreshTable(_bare(table))
@@ -131,6 +160,7 @@ def recompute(target: CdcTarget, log: DataFrame) -> DataFrame:
 
 def apply_batch(spark: SparkSession, target: CdcTarget, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of staging rows to the target."""
+    restore(spark, target.table, target.root)
     if batch_id <= published_batch(spark, target.table):
         return
     exists = spark.catalog.tableExists(_bare(target.table))
@@ -170,6 +200,7 @@ def run_target(spark: SparkSession, target: CdcTarget) -> DataFrame:
 
 def finish_target(spark: SparkSession, target: CdcTarget) -> DataFrame:
     """Read a drained target; a target whose log has no rows yet is created empty."""
+    restore(spark, target.table, target.root)
     if not spark.catalog.tableExists(_bare(target.table)):
         empty = spark.read.table(target.staging_table).where(F.lit(False))
         snapshot = (scd.latest_per_key(empty, list(target.keys), target.sequence)

@@ -1,7 +1,6 @@
 """Streaming KPI maintenance and bounded-state deduplication.
 
-Weekly user KPIs are kept up to date from two change streams without
-rescanning the play history:
+Weekly user KPIs are kept up to date from two change streams:
 
 * plays stream into the type 1 play fact (latest row per stream_id);
 * each plays micro-batch recomputes only the (user, year, week) cells its
@@ -27,7 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from strata.functions.columns import calendar_year, week_of_year
 from strata.operators import scd
 from strata.operators.quality import expect_or_drop
-from strata.streaming.gold import CdcTarget, apply_batch, publish, published_batch
+from strata.streaming.gold import (CdcTarget, apply_batch, publish, publish_staged,
+                                   published_batch, restore, stage)
 
 CELL = ["user_id", "year", "week"]
 
@@ -78,6 +78,9 @@ def _read_or_none(spark: SparkSession, table: str) -> DataFrame | None:
 
 
 def refresh_kpi_table(spark: SparkSession, state: WeeklyKpiState, batch_id: int) -> None:
+    restore(spark, state.cells_table, state.cells_root)
+    restore(spark, state.users.table, state.users.root)
+    restore(spark, state.kpi_table, state.kpi_root)
     cells = _read_or_none(spark, state.cells_table)
     users = _read_or_none(spark, state.users.table)
     if cells is None or users is None:
@@ -88,8 +91,14 @@ def refresh_kpi_table(spark: SparkSession, state: WeeklyKpiState, batch_id: int)
 
 def apply_plays(spark: SparkSession, state: WeeklyKpiState, batch: DataFrame,
                 batch_id: int) -> None:
-    """One plays micro-batch: update the fact, swap the touched cells, rebuild the KPIs."""
+    """One plays micro-batch: swap the touched cells, rebuild the KPIs, publish the new fact.
+
+    The fact comes last because its batch number marks the batch as done: after
+    a stop in between, the replay starts from the old fact and redoes the rest.
+    """
     target = state.plays
+    restore(spark, target.table, target.root)
+    restore(spark, state.cells_table, state.cells_root)
     if batch_id <= published_batch(spark, target.table):
         return
     batch = expect_or_drop(batch, target.rules).persist()
@@ -97,8 +106,8 @@ def apply_plays(spark: SparkSession, state: WeeklyKpiState, batch: DataFrame,
     ids = batch.select(target.keys[0]).distinct()
     rows = batch if previous is None else previous.select(*batch.columns).unionByName(batch)
     plays = scd.latest_per_key(rows, list(target.keys), target.sequence)
-    publish(spark, target.table, plays, target.root, batch_id)
-    plays = _read_or_none(spark, target.table)
+    staged = stage(plays, target.root)
+    plays = spark.read.parquet(staged)
     touched = cell_keys(plays.join(ids, target.keys, "left_semi"))
     if previous is not None:
         touched = touched.unionByName(cell_keys(previous.join(ids, target.keys, "left_semi")))
@@ -111,6 +120,7 @@ def apply_plays(spark: SparkSession, state: WeeklyKpiState, batch: DataFrame,
     publish(spark, state.cells_table, fresh, state.cells_root, batch_id)
     batch.unpersist()
     refresh_kpi_table(spark, state, batch_id)
+    publish_staged(spark, target.table, staged, target.root, batch_id)
 
 
 def apply_users(spark: SparkSession, state: WeeklyKpiState, batch: DataFrame,

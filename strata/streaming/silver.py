@@ -22,6 +22,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.sources.schemas import RESCUE_COL, SchemaStore, evolve
 
+# The file source skips files this much older than the newest it has seen; a table's
+# files may be of any age, so the limit lies beyond any retention.
+MAX_FILE_AGE = "36500d"
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -34,7 +38,8 @@ class FileSource:
 
     def stream(self, spark: SparkSession, schema: T.StructType,
                max_files_per_trigger: int | None = None) -> DataFrame:
-        reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true") \
+            .option("maxFileAge", MAX_FILE_AGE)
         if self.glob:
             reader = reader.option("pathGlobFilter", self.glob)
         if max_files_per_trigger:
