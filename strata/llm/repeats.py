@@ -34,7 +34,7 @@ from strata.session import Workspace
 from strata.sources.tables import read_table
 
 REPEAT_BYTES = 400
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 40
 # Bytes of a text handled at once; also the most that fits the position bits below.
 BLOCK_BYTES = 1 << 20
 POSITION_BITS = 21
