@@ -20,6 +20,7 @@ all its windows, and is halved again otherwise.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 
@@ -88,16 +89,15 @@ def suffix_order(data: bytes, depth: int) -> list[int]:
         order[free[data[suffix]]] = suffix
     smaller = ascending.tolist()
 
-    def induce(suffix: int) -> None:
-        order[heads[data[suffix]]] = suffix
-        heads[data[suffix]] += 1
-
     if size:
-        induce(size - 1)
+        order[heads[data[-1]]] = size - 1
+        heads[data[-1]] += 1
     for place in range(size):
         before = order[place] - 1
         if before >= 0 and not smaller[before]:
-            induce(before)
+            first = data[before]
+            order[heads[first]] = before
+            heads[first] += 1
     return order
 
 
@@ -119,6 +119,20 @@ def repeated_windows(segments: list[bytes], length: int = REPEAT_BYTES) -> list[
     return [_runs(repeated[a:b]) for a, b in zip(starts[:-1], starts[1:])]
 
 
+def sharing_halves(members: list[tuple[int, int, bytes]], length: int) -> list[bool]:
+    """Which (reach, windows, bytes) of one key can hold a repeated window at all.
+
+    A window whose anchor lies in its first half has the half window from the
+    anchor on, any other the half window before it; equal windows share these.
+    """
+    half = length // 2
+    after = [text[reach:reach + half] if reach - windows < half else None for reach, windows, text in members]
+    before = [text[reach - half:reach] if reach > half else None for reach, _, text in members]
+    seen_after, seen_before = Counter(after), Counter(before)
+    return [(a is not None and seen_after[a] > 1) or (b is not None and seen_before[b] > 1)
+            for a, b in zip(after, before)]
+
+
 def _runs(marked: np.ndarray) -> list[tuple[int, int]]:
     edges = np.flatnonzero(np.diff(np.concatenate(([False], marked, [False])).astype(np.int8))).tolist()
     return [(a, b - a) for a, b in zip(edges[::2], edges[1::2])]
@@ -193,11 +207,15 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         listed = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, group in groupby(listed, key=lambda row: row[0]):
             members = list(group)
+            shared = sharing_halves([m[4:] for m in members], length)
+            members = [m for m, likely in zip(members, shared) if likely]
+            if len(members) < 2:
+                continue
             found = repeated_windows([m[-1] for m in members], length)
             yield _batch([(m[1], m[2], m[3] + first, windows) for m, runs in zip(members, found)
                           for first, windows in runs], run)
 
-    small = content.where(F.col("kinds") <= SORTED_SEGMENTS).select("key", *place, "start", "bytes")
+    small = content.where(F.col("kinds") <= SORTED_SEGMENTS).select("key", *place, "start", "reach", "windows", "bytes")
     runs = stored(small.repartition("key").sortWithinPartitions("key").mapInArrow(sort_groups, run_type), "sorted")
 
     # Very common keys: halve by distance from the anchor until whole parts are equal or nothing is shared.
