@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.sampling import bounded_sample
 from strata.llm.toxicity import held_out
 from strata.sources.tables import read_table
 
@@ -225,10 +226,9 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     """
     size = 10 * WINDOW_BYTES
     start = F.pmod(F.xxhash64(text_col, F.lit(1)), F.greatest(F.length(text_col) - size, F.lit(1))).cast("int") + 1
-    sample = (labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-              .select(F.substring(text_col, start, F.lit(size)).alias("text"), F.col(lang_col).alias("lang"),
-                      F.xxhash64(text_col).alias("order"))
-              .orderBy("order", "text", "lang").limit(max_rows)).toArrow()
+    rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
+    sample = bounded_sample(rows.select(F.substring(text_col, start, F.lit(size)).alias("text"),
+                                        F.col(lang_col).alias("lang")), F.col("text"), max_rows).toArrow()
     return train_language_model(sample["text"].to_pylist(), sample["lang"].to_pylist())
 
 

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.sampling import bounded_sample
 from strata.sources.tables import read_table
 
 STEM_LETTERS = 4
@@ -219,8 +220,8 @@ def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_R
     The fold is the documents whose CRC-32 of the id leaves 2 when divided by 4.
     Labelled ids are chosen by their hash; being bounded, they are broadcast.
     """
-    chosen = (labels.where("doc_id is not null and toxic is not null").where(~held_out("doc_id"))
-              .select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    learnable = labels.where("doc_id is not null and toxic is not null").where(~held_out("doc_id"))
+    chosen = bounded_sample(learnable.select("doc_id", "toxic"), F.col("doc_id"), max_rows)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
