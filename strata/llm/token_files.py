@@ -35,6 +35,7 @@ from strata.sources.tables import read_table
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 END_ID = 2
+UNITS_CACHED = 800_000
 TOKEN_ID = attrgetter("id")
 
 
@@ -65,7 +66,7 @@ class TextEncoder:
         self.alphabet = "".join(_byte_alphabet())
         self.typecode = np.dtype(dtype).char
         self.pieces = PieceCache(self._encode_piece)
-        self.units = PieceCache(self._encode_unit)
+        self.units = PieceCache(self._encode_unit, UNITS_CACHED)
 
     def _encode_piece(self, piece: str) -> bytes:
         symbols = piece.encode().decode("latin-1").translate(self.alphabet)
