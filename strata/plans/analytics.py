@@ -15,7 +15,7 @@ from strata.operators import analytics as A
 from strata.operators import scd
 from strata.plans.model import (CURRENT_TRACKS_SQL, CURRENT_USERS_SQL,
                                 GOLD_DIM_USER_SQL, GOLD_FACT_STREAM_SQL, SourceModel)
-from strata.sources.catalog import replace_table
+from strata.sources.catalog import replace_table, stored_table
 from strata.session import Workspace
 
 KPI_TABLES = ("user_weekly_kpis", "top_tracks_per_country",
@@ -40,9 +40,14 @@ def refresh_kpis(ws: Workspace, frames: dict[str, DataFrame]) -> dict[str, DataF
 
 
 def _stored_kpi(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    ws = Workspace.create(spark, name)
     frame = kpi_frames(SourceModel(spark, sf_dir))[name]
-    return replace_table(ws, "gold", name, frame)
+    return replace_table(Workspace.open(spark, sf_dir), "gold", name, frame)
+
+
+def _read_kpi(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
+    """The KPI as its last run stored it; computed only if no run has."""
+    stored = stored_table(Workspace.open(spark, sf_dir), "gold", name)
+    return _stored_kpi(spark, sf_dir, name) if stored is None else stored
 
 
 def user_weekly_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -100,25 +105,25 @@ def subscription_changes_per_month(spark: SparkSession, sf_dir: str) -> DataFram
 
 def weekly_user_summary_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored weekly user KPIs by week, then subscription type (year is not a sort key)."""
-    stored = _stored_kpi(spark, sf_dir, "user_weekly_kpis")
+    stored = _read_kpi(spark, sf_dir, "user_weekly_kpis")
     return stored.orderBy(F.asc("week"), F.asc_nulls_first("subscription_type"))
 
 
 def top_tracks_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored top tracks per country by country, then rank."""
-    stored = _stored_kpi(spark, sf_dir, "top_tracks_per_country")
+    stored = _read_kpi(spark, sf_dir, "top_tracks_per_country")
     return stored.orderBy(F.asc_nulls_first("country"), F.asc("rank"))
 
 
 def avg_listen_duration_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored mean listening time per device, by device type."""
-    stored = _stored_kpi(spark, sf_dir, "avg_listen_duration_per_device")
+    stored = _read_kpi(spark, sf_dir, "avg_listen_duration_per_device")
     return stored.orderBy(F.asc_nulls_first("device_type"))
 
 
 def most_streamed_weekly_dashboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored weekly top tracks of the trailing four weeks, unsorted."""
-    return _stored_kpi(spark, sf_dir, "most_streamed_tracks_per_week")
+    return _read_kpi(spark, sf_dir, "most_streamed_tracks_per_week")
 
 
 def refresh_stored_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -126,7 +131,7 @@ def refresh_stored_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The second refresh replaces every table, so no row of the first remains.
     """
-    ws = Workspace.create(spark, "refresh_stored_kpis")
+    ws = Workspace.open(spark, sf_dir)
     model = SourceModel(spark, sf_dir)
     refresh_kpis(ws, kpi_frames(model))
     stored = refresh_kpis(ws, kpi_frames(model))

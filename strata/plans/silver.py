@@ -17,7 +17,7 @@ from strata.sources.tables import (ARTIST, DATE, ENTITIES, STREAM, TRACK, USER,
                                    read_entity, table_path)
 from strata.session import Workspace
 from strata.streaming import silver as S
-from strata.streaming.kpis import dedup_within_delay
+from strata.streaming.kpis import append_new_rows, read_appended
 
 # Commit times cutting the user change log into successive bronze loads.
 USER_LOAD_CUTS = ("2025-04-01 00:00:00", "2025-10-01 00:00:00")
@@ -45,7 +45,7 @@ def entity_flow(ws: Workspace, entity: Entity, source: S.FileSource,
 
 
 def _silver_job(spark: SparkSession, sf_dir: str, entity: Entity) -> DataFrame:
-    ws = Workspace.create(spark, f"silver_{entity.entity}")
+    ws = Workspace.open(spark, sf_dir)
     flow = entity_flow(ws, entity, table_source(sf_dir, entity))
     S.run(spark, flow)
     return spark.read.table(flow.table)
@@ -207,23 +207,25 @@ def per_table_schema_isolation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, column_name string, position int")
 
 
-# Event-time delay within which a re-sent play counts as a repeat.
+# Difference of event times up to which a re-sent play counts as a repeat.
 PLAY_REPEAT_DELAY = "1 day"
 
 
-def bounded_state_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Plays deduplicated on stream_id within an event-time delay (bounded state)."""
-    ws = Workspace.create(spark, "bounded_state_dedup")
-    stream = table_source(sf_dir, STREAM).stream(spark, STREAM.schema)
-    table = ws.table("silver", "plays_dedup")
-    q = (dedup_within_delay(stream, STREAM.key, STREAM.sequence, PLAY_REPEAT_DELAY)
-         .writeStream.format("parquet").outputMode("append")
+def dedup_plays(spark: SparkSession, source: S.FileSource, ws: Workspace) -> DataFrame:
+    """Drain new play files into the deduplicated plays of a workspace, then read them all."""
+    root = ws.path("silver", "plays_dedup")
+    q = (source.stream(spark, STREAM.schema).writeStream
+         .foreachBatch(lambda batch, batch_id: append_new_rows(
+             spark, batch, batch_id, root, STREAM.key, STREAM.sequence, PLAY_REPEAT_DELAY))
          .option("checkpointLocation", ws.path("checkpoints", "plays_dedup"))
-         .option("path", ws.path("silver", "plays_dedup"))
-         .trigger(availableNow=True).toTable(table))
+         .trigger(availableNow=True).start())
     q.awaitTermination()
-    spark.catalog.refreshTable(table.replace("`", ""))
-    return spark.read.table(table)
+    return read_appended(spark, root, STREAM.schema).select(*STREAM.schema.names)
+
+
+def bounded_state_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plays without repeats of a stream_id within a day; late plays and those without a time stay."""
+    return dedup_plays(spark, table_source(sf_dir, STREAM), Workspace.create(spark, "bounded_state_dedup"))
 
 
 SILVER_TRACK_REFERENCE_SQL = SILVER_TRACK_SQL

@@ -1,14 +1,17 @@
 """Session settings and per-run workspaces.
 
 Jobs that write (bronze loads, silver tables, checkpoints, stored KPI tables)
-do so inside a *workspace*: a fresh folder under the shared checkpoint folder
-the cluster names in ``spark.checkpoint.dir``. On a cluster that setting must
+do so inside a *workspace*: a folder under the shared checkpoint folder the
+cluster names in ``spark.checkpoint.dir``. Silver tables and stored KPIs live in
+the lasting workspace of their source folder, which the next run opens again;
+other jobs take a fresh one. On a cluster that setting must
 point at shared storage (HDFS, object store); only a local-mode session
 without it gets a private temporary folder, as tests do.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -88,7 +91,7 @@ def _slug(text: str) -> str:
 
 @dataclass
 class Workspace:
-    """A fresh folder (and catalog databases) for one run of a job.
+    """A folder (and catalog databases) for one run of a job, or for all runs over a source.
 
     ``path(...)`` names folders inside it; ``database(layer)`` creates a
     session-catalog database for a layer (bronze, silver, gold) whose managed
@@ -107,6 +110,12 @@ class Workspace:
         root = f"{checkpoint_root(spark)}/strata_runs/{run_id}"
         return cls(spark, root, run_id)
 
+    @classmethod
+    def open(cls, spark: SparkSession, source: str) -> "Workspace":
+        """The lasting workspace of a source folder: the same tables and checkpoints in every run."""
+        name = f"source_{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+        return cls(spark, f"{checkpoint_root(spark)}/strata_sources/{name}", name)
+
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 

@@ -1,4 +1,4 @@
-"""Streaming KPI maintenance and bounded-state deduplication.
+"""Streaming KPI maintenance and deduplication within a delay.
 
 Weekly user KPIs are kept up to date from two change streams:
 
@@ -16,16 +16,19 @@ Weekly user KPIs are kept up to date from two change streams:
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.columns import calendar_year, week_of_year
 from strata.operators import scd
 from strata.operators.quality import expect_or_drop
+from strata.sources import fs
 from strata.streaming.gold import (CdcTarget, apply_batch, publish, publish_staged,
                                    published_batch, restore, stage)
 
@@ -139,18 +142,38 @@ def start(spark: SparkSession, changes: DataFrame, checkpoint: str,
             .trigger(availableNow=True).start())
 
 
-def dedup_within_delay(stream: DataFrame, key: str, event_time: str,
-                       delay: str = "1 day") -> DataFrame:
-    """Drop repeats of ``key`` arriving within ``delay`` of event time.
+def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Everything ``append_new_rows`` has stored, with its ``__batch`` and ``__month``."""
+    fs.mkdirs(spark, root)
+    return spark.read.schema(T.StructType([
+        *schema.fields, T.StructField("__batch", T.LongType()), T.StructField("__month", T.DateType())])).parquet(root)
 
-    State for a key is evicted once the event-time watermark passes it, so
-    memory stays bounded by the keys seen within the delay, not all keys.
-    A wall-clock (no zone) event time is read as a session-zone timestamp for
-    the watermark; only differences of event times matter.
+
+def append_new_rows(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, key: str,
+                    event_time: str, delay: str = "1 day") -> None:
+    """Append a micro-batch's rows, without repeats of ``key``, to the Parquet folder ``root``.
+
+    A row is a repeat if its key occurs twice in the batch, or is stored with an
+    event time at most ``delay`` away (or, like the row, with none). Instead of
+    keeping state, each batch looks at the stored keys of the months it touches,
+    so a new row is kept however late it comes. Rows without a key all stay. A
+    batch appears with one rename, and a replay of a stored batch changes nothing.
     """
-    clock = "__event_time"
-    return (stream.where(F.col(event_time).isNotNull())
-            .withColumn(clock, F.col(event_time).cast("timestamp"))
-            .withWatermark(clock, delay)
-            .dropDuplicatesWithinWatermark([key])
-            .drop(clock))
+    done = f"{root}/__batch={batch_id}"
+    if fs.exists(spark, done):
+        return
+    time, wait = F.col(event_time), F.expr(f"INTERVAL {delay}")
+    batch = batch.persist()
+    first, last = batch.agg(F.trunc(F.min(time) - wait, "month"), F.trunc(F.max(time) + wait, "month")).first()
+    stored = read_appended(spark, root, batch.schema)
+    near = (stored.where(F.col("__month").isNull() | F.col("__month").between(F.lit(first), F.lit(last)))
+            .select(F.col(key).alias("__key"), time.alias("__time")))
+    repeated = (F.col(key) == F.col("__key")) & (
+        F.col("__time").between(time - wait, time + wait) | (F.col("__time").isNull() & time.isNull()))
+    fresh = (batch.where(F.col(key).isNotNull()).dropDuplicates([key])
+             .unionByName(batch.where(F.col(key).isNull())).join(near, repeated, "left_anti"))
+    staged = f"{root}_staged/{uuid.uuid4().hex}"
+    (fresh.withColumn("__month", F.trunc(time, "month")).hint("rebalance", "__month")
+     .write.partitionBy("__month").parquet(staged))
+    fs.rename(spark, staged, done)
+    batch.unpersist()

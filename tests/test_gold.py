@@ -43,7 +43,7 @@ def test_streaming_user_weekly_kpis(spark, sf001):
 def test_bounded_state_dedup(spark, sf001):
     from strata.plans import silver
     got = silver.bounded_state_dedup(spark, sf001)
-    plays = spark.read.parquet(f"{sf001}/fact_stream.parquet").where("stream_timestamp IS NOT NULL")
-    assert got.count() <= plays.count()
-    assert got.select("stream_id").distinct().count() == plays.select("stream_id").distinct().count()
+    plays = spark.read.parquet(f"{sf001}/fact_stream.parquet")
+    assert got.where("stream_id IS NOT NULL").count() == plays.where("stream_id IS NOT NULL").select(
+        "stream_id").distinct().count() < plays.count()
     assert got.exceptAll(plays).count() == 0

@@ -6,6 +6,7 @@ import pytest
 
 from strata.plans import dimensions as D
 from strata.plans import quality as Q
+from strata.sources.tables import USER, read_entity
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -32,3 +33,11 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_tables(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_uppercase_user_names_leaves_the_rest(spark, odd):
+    source = read_entity(spark, odd, USER)
+    got = Q.uppercase_user_names(spark, odd)
+    assert got.columns == source.columns
+    expected = sorted((repr(r.asDict() | {"user_name": r.user_name and r.user_name.upper()}) for r in source.collect()))
+    assert sorted(repr(r.asDict()) for r in got.collect()) == expected
