@@ -20,6 +20,10 @@ DURATION_BOUNDS = (150, 300)
 # final line feed allowance mirrors a regex '$' that accepts one trailing '\n'.
 EMAIL_PATTERN = r"(?i)^[A-Z0-9._%+-]+@[A-Z0-9.-]+\.[A-Z]{2,}\n?\z"
 
+# All characters with Unicode's White_Space property.
+WHITE_SPACE = ("\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -51,6 +55,11 @@ def upper_full(c: ColumnOrName) -> Column:
     return F.upper(_col(c))
 
 
+def trimmed_lower(c: ColumnOrName) -> Column:
+    """Lower-case, without white space at either end."""
+    return F.lower(F.btrim(_col(c), F.lit(WHITE_SPACE)))
+
+
 def week_of_year(c: ColumnOrName) -> Column:
     """ISO-8601 week number (weeks start on Monday; week 1 holds the first Thursday)."""
     return F.weekofyear(_col(c)).cast("int")

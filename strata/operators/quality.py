@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.columns import email_is_valid
@@ -89,3 +89,32 @@ def email_validity(df: DataFrame, column: str = "email") -> DataFrame:
     return (df.groupBy(F.col(column).alias("email"))
             .agg(F.count(F.lit(1)).alias("row_count"))
             .select("email", email_is_valid("email").alias("is_valid"), "row_count"))
+
+
+def late_rows(changes: DataFrame) -> DataFrame:
+    """Late rows per table and commit day, for extracts that run at every midnight.
+
+    ``changes`` has ``table_name``, ``change_value`` and ``loaded_at``. A row is
+    late if its change value is at most the greatest one committed by the last
+    midnight before its own commit. The marks are one row per table and day.
+    """
+    # A row committed exactly at midnight is seen by that midnight's extract.
+    changes = changes.withColumn("extract_day", F.to_date(F.expr("loaded_at - INTERVAL '0.000001' SECOND")))
+    earlier = Window.partitionBy("table_name").orderBy("extract_day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (changes.groupBy("table_name", "extract_day").agg(F.max("change_value").alias("greatest"))
+             .select("table_name", "extract_day", F.max("greatest").over(earlier).alias("mark")))
+    return (changes.join(marks, ["table_name", "extract_day"]).where("change_value <= mark")
+            .groupBy("table_name", F.to_date("loaded_at").alias("commit_day"))
+            .agg(F.count(F.lit(1)).alias("late_rows"), F.min("change_value").alias("oldest_change")))
+
+
+def rejected_rows(df: DataFrame, table: str, key: str, sequence: str, commit_col: str | None) -> DataFrame:
+    """Rows whose key or change value is null, each with its reason and the whole row as JSON."""
+    record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false",
+                                               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    return df.where(F.col(key).isNull() | F.col(sequence).isNull()).select(
+        F.lit(table).alias("table_name"), F.col(key).isNull().alias("missing_key"),
+        F.col(sequence).isNull().alias("missing_change"), F.col(key).cast("long").alias("key_value"),
+        F.col(sequence).cast("timestamp_ntz").alias("change_value"),
+        (F.col(commit_col) if commit_col else F.lit(None)).cast("timestamp_ntz").alias("loaded_at"),
+        record.alias("record"))

@@ -10,7 +10,11 @@ from strata.operators import quality as Q
 from strata.operators.joins import flag_missing
 from strata.plans.model import (ARTIST_RULES, GOLD_FACT_STREAM_SQL, USER_RULES,
                                 SourceModel)
-from strata.sources.tables import ARTIST, DATE, ENTITIES, TRACK, USER
+from strata.session import Workspace
+from strata.sources.catalog import replace_table
+from strata.sources.tables import ARTIST, DATE, ENTITIES, STREAM, TRACK, USER, read_table
+
+LATE_TABLES = (USER, ARTIST, TRACK, STREAM)
 
 
 def primary_key_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -61,6 +65,29 @@ def date_key_mismatches(spark: SparkSession, sf_dir: str) -> DataFrame:
             .select("stream_id", "date_key", "play_date", "expected_key", "in_calendar"))
 
 
+def late_rows_per_day(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows per table and commit day that nightly extracts never pick up, and how far back a backfill must reach."""
+    model = SourceModel(spark, sf_dir)
+    return Q.late_rows(Q.union_all([
+        model.source(e).select(F.lit(e.table).alias("table_name"), F.col(e.sequence).alias("change_value"),
+                               F.col(e.commit_col).alias("loaded_at")) for e in LATE_TABLES]))
+
+
+def quarantine_rejected_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store every source row without a key or change value, with its reason, for repair and replay.
+
+    The rows go to the table ``quarantine``, their number per table and rule to
+    ``quarantine_counts``; each run replaces both.
+    """
+    ws = Workspace.open(spark, sf_dir)
+    rejected = replace_table(ws, "gold", "quarantine", Q.union_all([
+        Q.rejected_rows(read_table(spark, sf_dir, e.table), e.table, e.key, e.sequence, e.commit_col)
+        for e in ENTITIES]))
+    replace_table(ws, "gold", "quarantine_counts", rejected.groupBy("table_name").agg(
+        F.count_if("missing_key").alias("missing_key"), F.count_if("missing_change").alias("missing_change")))
+    return rejected
+
+
 _KEY_VIOLATIONS_TEMPLATE = """
 SELECT '{table}' AS table_name, CAST({key} AS BIGINT) AS key_value, count(*) AS row_count
 FROM {table} GROUP BY {key} HAVING {key} IS NULL OR count(*) > 1
@@ -110,3 +137,14 @@ SELECT stream_id, date_key, play_date, expected_key, in_calendar FROM (
   FROM plays)
 WHERE date_key IS NULL OR date_key <> expected_key OR NOT in_calendar
 """
+
+LATE_ROWS_PER_DAY_SQL = "WITH r AS (" + " UNION ALL ".join(
+    f"SELECT '{e.table}' AS table_name, {e.sequence} AS change_value, loaded_at FROM {e.table}"
+    for e in LATE_TABLES) + """)
+, rows AS (SELECT *, date_trunc('day', loaded_at - INTERVAL 1 MICROSECOND) AS midnight FROM r)
+, midnights AS (SELECT DISTINCT table_name, midnight FROM rows)
+, marks AS (SELECT m.table_name, m.midnight, max(r.change_value) AS mark
+            FROM midnights m JOIN r ON r.table_name = m.table_name AND r.loaded_at <= m.midnight GROUP BY 1, 2)
+SELECT table_name, CAST(loaded_at AS DATE) AS commit_day, count(*) AS late_rows, min(change_value) AS oldest_change
+FROM rows JOIN marks USING (table_name, midnight) WHERE change_value <= mark GROUP BY 1, 2
+"""
