@@ -170,7 +170,7 @@ def source_table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     write_table(read_entity(spark, sf_dir, TRACK), url, "DIM_TRACK")
     stored = {r["table_name"]: r["cdc"] for r in watermarks_of(spark, sf_dir).collect()}
     scanned = read_with_bound(spark, url, "DIM_TRACK", TRACK.sequence,
-                              stored.get(TRACK.table), TRACK.schema)
+                              stored.get(TRACK.table), TRACK.schema, partition_column=TRACK.key)
     return scanned
 
 

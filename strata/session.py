@@ -40,11 +40,15 @@ _local_roots: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", app: str = "strata",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    Without ``shuffle_partitions`` the cluster's own number applies.
+    """
     builder = (SparkSession.builder.master(master).appName(app)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.ui.enabled", "false"))
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -53,12 +57,8 @@ def build_session(master: str = "local[*]", app: str = "strata",
 def configure(spark: SparkSession) -> None:
     """Apply the runtime-settable recommended settings to an existing session."""
     for key, value in RECOMMENDED_CONF.items():
-        if key.endswith("providerClass"):
-            continue
-        try:
+        if spark.conf.isModifiable(key):
             spark.conf.set(key, value)
-        except Exception:  # static settings cannot change at runtime
-            pass
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import ingest as I
-from strata.session import Workspace
+from strata.session import RECOMMENDED_CONF, Workspace, configure
 from strata.sources import fs
 from strata.sources.ingest import BronzeSink, IngestSpec, Ingestor, extract
+from strata.sources.jdbc import read_with_bound, write_table
 from strata.sources.watermarks import WatermarkStore
 from tests.oracle import assert_same_rows
 
@@ -96,3 +97,22 @@ def test_multi_run_schedule(spark, sf001):
         expected = window.where(F.col("stream_timestamp") > F.lit(prev_mark)).count()
         assert r.rows_copied == expected
         prev_cut, prev_mark = r.run_cut, r.watermark_after
+
+
+def test_database_is_read_in_key_ranges(spark):
+    url = "jdbc:derby:memory:key_ranges;create=true"
+    rows = spark.range(100).selectExpr("nullif(id, 50) as id", "timestamp_ntz'2025-01-01' + make_dt_interval(id) as changed")
+    write_table(rows, url, "CHANGES")
+    got = read_with_bound(spark, url, "CHANGES", "changed", "2025-01-11 00:00:00", partition_column="id", num_partitions=4)
+    assert got.rdd.getNumPartitions() == 4
+    assert "GreaterThan(changed" in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, got.collect())) == sorted(map(str, rows.where("changed > '2025-01-11'").collect()))
+
+    write_table(rows.where("false"), url, "NO_CHANGES")
+    assert read_with_bound(spark, url, "NO_CHANGES", "changed", None, partition_column="id").collect() == []
+
+
+def test_configure_sets_every_setting(spark):
+    session = spark.newSession()
+    configure(session)
+    assert {key: session.conf.get(key) for key in RECOMMENDED_CONF} == RECOMMENDED_CONF
