@@ -1,7 +1,9 @@
 """Toxic passages as maximum-scoring segments of token log-odds.
 
-Tokens are word stems, hashed into a fixed number of buckets so that the model
-has one size whatever the corpus holds. Each bucket's score is the log-odds of
+Tokens are whole words, since an insult may begin like an ordinary word; in
+scripts without spaces they are pairs of neighbouring characters. They are
+hashed into a fixed number of buckets so that the model has one size whatever
+the corpus holds. Each bucket's score is the log-odds of
 toxic against clean text under an informative Dirichlet prior (the share of the
 bucket in all labelled text), shrunk by its uncertainty and shifted so that
 clean text scores below zero on average. A token counts once per text, so that
@@ -26,10 +28,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.sampling import bounded_sample
+from strata.llm.words import UNSPACED, has_unspaced
 from strata.sources.tables import read_table
 
-STEM_LETTERS = 4
-BUCKETS = 1 << 18
+# Several times the different words of the training texts, so that few share a bucket.
+BUCKETS = 1 << 22
 # Prior counts of a token: this many, and this share of its own count, dealt to the labels by size.
 PRIOR_COUNT = 1.0
 PRIOR_SHARE = 0.01
@@ -42,12 +45,22 @@ THRESHOLD = 0.3
 MIN_PASSAGE_SCORE = 3.0
 EULER_GAMMA = 0.5772156649015329
 
-find_words = re.compile(r"[^\W_]+").finditer
-list_words = re.compile(r"[^\W_]+").findall
+_spaced = re.compile(r"([^\W_]+)")
+# Matches are empty and the tokens are their groups, so that pairs of characters can overlap.
+_mixed = re.compile(rf"(?=((?<![^\W_{UNSPACED}])[^\W_{UNSPACED}]+|[{UNSPACED}]{{1,2}}))")
+
+
+def list_words(text: str) -> list[str]:
+    return (_mixed if has_unspaced(text) else _spaced).findall(text)
+
+
+def word_places(text: str) -> list[tuple[int, int]]:
+    """Start and end of every word of ``list_words``."""
+    return [m.span(1) for m in (_mixed if has_unspaced(text) else _spaced).finditer(text)]
 
 
 def _bucket(word: str) -> int:
-    return crc32(word[:STEM_LETTERS].encode()) % BUCKETS
+    return crc32(word.encode()) % BUCKETS
 
 
 class _Scores(dict):
@@ -132,12 +145,12 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
         for batch in batches:
             for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
                 words[label].update(set(list_words(text.as_py().lower())))
-        counts = np.zeros((2, BUCKETS), np.int64)
+        counts = (Counter(), Counter())
         for label in (0, 1):
             for word, n in words[label].items():
-                counts[label, _bucket(word)] += n
-        used = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([pa.array(used), pa.array(counts[0, used]), pa.array(counts[1, used])],
+                counts[label][_bucket(word)] += n
+        used = list(counts[0] | counts[1])
+        yield pa.record_batch([pa.array(used, pa.int64()), *(pa.array([c[b] for b in used], pa.int64()) for c in counts)],
                               names=["bucket", "clean", "toxic"])
 
     counted = (rows.where("not calibrates").select("text", "label")
@@ -188,7 +201,7 @@ def _segments(rows: DataFrame, weights: np.ndarray, *keep: str) -> DataFrame:
                 words.append(len(tokens))
                 best.append(max((s for *_, s in found), default=0.0))
                 found = [s for s in found if s[2] >= MIN_PASSAGE_SCORE]
-                places = [m.span() for m in find_words(lowered)] if found else []
+                places = word_places(lowered) if found else []
                 passages.append([{"start": places[a][0], "end": places[b - 1][1], "score": s} for a, b, s in found])
             yield pa.record_batch(
                 [*(batch.column(c) for c in keep), pa.array(words, pa.int64()), pa.array(best, pa.float64()),

@@ -64,6 +64,31 @@ def test_toxic_passages_are_found(spark, labelled):
     assert all(r.score < toxicity.THRESHOLD for r in toxicity.score_toxicity(docs, untrained).collect())
 
 
+def test_insults_that_begin_like_ordinary_words(spark):
+    # Made-up texts: the labels follow from the insults alone.
+    rng = random.Random(8)
+    plain = ["path", "worth", "lose", "walk", "river", "stone", "garden", "window"]
+    signs = "天地人日月山川木"
+    rows = []
+    for i in range(1200):
+        toxic = int(i % 4 == 0)
+        if i % 8 < 4:
+            text = rng.choices(plain, k=40) + rng.choices(["pathetic", "worthless", "loser"], k=3 * toxic)
+            rng.shuffle(text)
+            rows.append((" ".join(text), toxic))
+        else:
+            text = rng.choices(signs, k=60) + ["笨蛋"] * (3 * toxic)
+            rng.shuffle(text)
+            rows.append(("".join(text), toxic))
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    docs = spark.createDataFrame(
+        [(1, "walk the path pathetic loser pathetic worthless river"), (2, "path worth lose path worth lose path lose"),
+         (3, "天地人日月山川木天地笨蛋人日笨蛋笨蛋山川"), (4, "天地人日月山川木天地人日月山川木")], "doc_id long, text string")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(docs, model).collect()}
+    assert {i for i, r in got.items() if r.score >= toxicity.THRESHOLD} == {1, 3}
+    assert "笨蛋" in docs.collect()[2].text[got[3].passages[0].start:got[3].passages[0].end]
+
+
 def test_held_out_documents(spark, sf001):
     labels = {r.doc_id: r.toxic for r in spark.read.parquet(f"{sf001}/labels.parquet").collect()}
     rows = [r for r in toxicity.score_documents(spark, sf001).collect() if r.held_out and r.doc_id in labels]
