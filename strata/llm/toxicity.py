@@ -10,8 +10,10 @@ clean text scores below zero on average. A token counts once per text, so that
 one long text can't decide about a word. A linear scan then finds every maximal
 run of tokens with a positive total. In clean text the best run grows with the
 logarithm of the length and follows an extreme-value law; its parameters are
-fitted on labelled texts that did not contribute to the token scores, and turn
-the runs of a text into a probability.
+fitted on labelled texts that did not contribute to the token scores. The law
+also tells how many runs of clean text reach any score, so that many runs, each
+too weak to stand out in a long text, count together. All runs of a text are
+turned into one probability.
 """
 
 from __future__ import annotations
@@ -110,13 +112,20 @@ class ToxicityModel:
     slope: float
     intercept: float
 
-    def evidence(self, best: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """How far a best segment lies above what clean text of that length shows, in scales."""
-        return (best - np.log(np.maximum(words, 1)) * self.scale - self.location) / self.scale
+    def evidence(self, segments: np.ndarray, words: int) -> float:
+        """How unlikely the segment scores are in clean text of that length, between -20 and 50.
 
-    def probability(self, best: np.ndarray, words: np.ndarray) -> np.ndarray:
-        surprise = np.clip(self.evidence(best, words), -20, 50)
-        return 1 / (1 + np.exp(-(self.slope * surprise + self.intercept)))
+        If clean text has m segments as high as the r-th best on average, r of
+        them come together with a probability of at most m^r / r!. The evidence is
+        the negative logarithm of the least such bound over all r.
+        """
+        top = np.sort(segments)[::-1] if len(segments) else np.zeros(1)
+        rank = np.arange(1, len(top) + 1)
+        expected = np.log(max(words, 1)) + (self.location - top) / self.scale
+        return float(np.clip((np.cumsum(np.log(rank)) - rank * expected).max(), -20, 50))
+
+    def probability(self, segments: np.ndarray, words: int) -> float:
+        return float(1 / (1 + np.exp(-(self.slope * self.evidence(segments, words) + self.intercept))))
 
 
 def _token_weights(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
@@ -159,8 +168,11 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     counts = np.zeros((2, BUCKETS))
     counts[:, counted["bucket"].to_numpy()] = [counted["clean"].to_numpy(), counted["toxic"].to_numpy()]
     weights = _token_weights(*counts)
-    held = _segments(rows.where("calibrates"), weights, "label").select("label", "best", "words").toArrow()
-    label, best, words = (held[c].to_numpy().astype(float) for c in ("label", "best", "words"))
+    held = _segments(rows.where("calibrates"), ToxicityModel(weights, 0.0, 1.0, 1.0, 0.0), "label") \
+        .select("label", "segments", "words").toArrow()
+    label, words = (held[c].to_numpy().astype(float) for c in ("label", "words"))
+    segments = [s.values.to_numpy() for s in held["segments"]]
+    best = np.array([s.max(initial=0.0) for s in segments])
     if not (label == 0).any() or not (label == 1).any():
         return ToxicityModel(weights, 0.0, 1.0, 1.0, -20.0)
 
@@ -171,7 +183,8 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
         rest = best[clean] - scale * np.log(np.maximum(words[clean], 1))
         scale = max(0.05, 0.5 * scale + 0.5 * rest.std() * np.sqrt(6) / np.pi)
     location = float((best[clean] - scale * np.log(np.maximum(words[clean], 1))).mean() - EULER_GAMMA * scale)
-    surprise = np.clip(ToxicityModel(weights, location, scale, 1, 0).evidence(best, words), -20, 50)
+    law = ToxicityModel(weights, location, scale, 1, 0)
+    surprise = np.array([law.evidence(s, n) for s, n in zip(segments, words)])
     # Logistic calibration with smoothed targets, so that separable classes keep finite slopes.
     target = np.where(clean, 1 / (clean.sum() + 2), 1 - 1 / ((~clean).sum() + 2))
     design = np.column_stack((surprise, np.ones_like(surprise)))
@@ -183,15 +196,16 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     return ToxicityModel(weights, location, float(scale), float(max(beta[0], 0)), float(beta[1]))
 
 
-def _segments(rows: DataFrame, weights: np.ndarray, *keep: str) -> DataFrame:
-    """Columns ``keep`` with the word count, best segment score and passages of ``text``."""
-    shared = rows.sparkSession.sparkContext.broadcast(weights)
+def _segments(rows: DataFrame, model: ToxicityModel, *keep: str) -> DataFrame:
+    """Columns ``keep`` with the word count, all segment scores, probability and passages of ``text``."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scores = _Scores(shared.value)
+        model = shared.value
+        scores = _Scores(model.weights)
         span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
         for batch in batches:
-            words, best, passages = [], [], []
+            words, segments, chances, passages = [], [], [], []
             for text in batch.column("text"):
                 text = text.as_py()
                 lowered = text.lower()
@@ -199,17 +213,20 @@ def _segments(rows: DataFrame, weights: np.ndarray, *keep: str) -> DataFrame:
                 values = np.fromiter(map(scores.__getitem__, tokens), float, len(tokens))
                 found = maximal_segments(values)
                 words.append(len(tokens))
-                best.append(max((s for *_, s in found), default=0.0))
+                segments.append(np.array([s for *_, s in found], float))
+                chances.append(model.probability(segments[-1], len(tokens)))
                 found = [s for s in found if s[2] >= MIN_PASSAGE_SCORE]
                 places = word_places(lowered) if found else []
                 passages.append([{"start": places[a][0], "end": places[b - 1][1], "score": s} for a, b, s in found])
             yield pa.record_batch(
-                [*(batch.column(c) for c in keep), pa.array(words, pa.int64()), pa.array(best, pa.float64()),
-                 pa.array(passages, pa.list_(span))], names=[*keep, "words", "best", "passages"])
+                [*(batch.column(c) for c in keep), pa.array(words, pa.int64()),
+                 pa.array(segments, pa.list_(pa.float64())), pa.array(chances, pa.float64()),
+                 pa.array(passages, pa.list_(span))], names=[*keep, "words", "segments", "probability", "passages"])
 
     kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in keep)
     return rows.select(*keep, "text").mapInArrow(
-        scan, f"{kinds}, words long, best double, passages array<struct<start: int, end: int, score: double>>")
+        scan, f"{kinds}, words long, segments array<double>, probability double, "
+              "passages array<struct<start: int, end: int, score: double>>")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
@@ -220,11 +237,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     null, empty or without words get the score of a clean text of no length.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    found = _segments(rows, model.weights, "id")
-    surprise = F.greatest(F.lit(-20.0), F.least(F.lit(50.0), (
-        F.col("best") - F.log(F.greatest("words", F.lit(1))) * model.scale - model.location) / model.scale))
-    score = 1 / (1 + F.exp(-(surprise * model.slope + model.intercept)))
-    return found.select(F.col("id").alias(id_col), score.alias("score"), "passages")
+    return _segments(rows, model, "id").select(F.col("id").alias(id_col), F.col("probability").alias("score"), "passages")
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) -> DataFrame:

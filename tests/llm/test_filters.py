@@ -64,6 +64,15 @@ def test_toxic_passages_are_found(spark, labelled):
     assert all(r.score < toxicity.THRESHOLD for r in toxicity.score_toxicity(docs, untrained).collect())
 
 
+def test_many_insults_far_apart_in_a_long_text(spark, labelled):
+    model = toxicity.fit_toxicity(labelled)
+    # Each segment alone is usual in clean text of this length; thirty of them are not.
+    words = 200_000
+    weak = model.location + model.scale * (np.log(words) - 1)
+    assert model.probability(np.array([weak]), words) < toxicity.THRESHOLD
+    assert model.probability(np.full(30, weak), words) >= toxicity.THRESHOLD
+
+
 def test_insults_that_begin_like_ordinary_words(spark):
     # Made-up texts: the labels follow from the insults alone.
     rng = random.Random(8)
