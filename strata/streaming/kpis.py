@@ -149,11 +149,22 @@ def read_appended(spark: SparkSession, root: str, schema: T.StructType) -> DataF
         *schema.fields, T.StructField("__batch", T.LongType()), T.StructField("__month", T.DateType())])).parquet(root)
 
 
+def _without_repeats(rows: DataFrame, key: str, event_time: str, delay: str) -> DataFrame:
+    """Per key and in order of time, the rows more than ``delay`` after the one kept before, and one without a time."""
+    different = rows.dropDuplicates([key, event_time])
+    wait = F.expr(f"INTERVAL {delay}")
+    times = F.sort_array(F.collect_list(event_time))
+    kept = different.groupBy(key).agg(times.alias("__times")).select(key, F.explode(F.aggregate(
+        "__times", F.slice("__times", 1, 1), lambda kept, time: F.when(
+            time > F.element_at(kept, -1) + wait, F.concat(kept, F.array(time))).otherwise(kept))).alias(event_time))
+    return different.join(kept, [key, event_time], "left_semi").unionByName(different.where(F.col(event_time).isNull()))
+
+
 def append_new_rows(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, key: str,
                     event_time: str, delay: str = "1 day") -> None:
     """Append a micro-batch's rows, without repeats of ``key``, to the Parquet folder ``root``.
 
-    A row is a repeat if its key occurs twice in the batch, or is stored with an
+    A row is a repeat if its key is stored, or kept from the same batch, with an
     event time at most ``delay`` away (or, like the row, with none). Instead of
     keeping state, each batch looks at the stored keys of the months it touches,
     so a new row is kept however late it comes. Rows without a key all stay. A
@@ -170,8 +181,8 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, batch_id: int, root:
             .select(F.col(key).alias("__key"), time.alias("__time")))
     repeated = (F.col(key) == F.col("__key")) & (
         F.col("__time").between(time - wait, time + wait) | (F.col("__time").isNull() & time.isNull()))
-    fresh = (batch.where(F.col(key).isNotNull()).dropDuplicates([key])
-             .unionByName(batch.where(F.col(key).isNull())).join(near, repeated, "left_anti"))
+    unstored = batch.where(F.col(key).isNotNull()).join(near, repeated, "left_anti")
+    fresh = _without_repeats(unstored, key, event_time, delay).unionByName(batch.where(F.col(key).isNull()))
     staged = f"{root}_staged/{uuid.uuid4().hex}"
     (fresh.withColumn("__month", F.trunc(time, "month")).hint("rebalance", "__month")
      .write.partitionBy("__month").parquet(staged))

@@ -47,3 +47,15 @@ def test_bounded_state_dedup(spark, sf001):
     assert got.where("stream_id IS NOT NULL").count() == plays.where("stream_id IS NOT NULL").select(
         "stream_id").distinct().count() < plays.count()
     assert got.exceptAll(plays).count() == 0
+
+
+def test_repeats_within_a_batch_end_after_the_delay(spark, tmp_path):
+    from strata.streaming.kpis import append_new_rows, read_appended
+    rows = spark.sql("""SELECT id, CAST(time AS TIMESTAMP) AS time FROM VALUES
+        (1, '2024-01-01 00:00:00'), (1, '2024-01-01 20:00:00'), (1, '2024-01-02 16:00:00'), (1, '2024-01-03 16:00:00'),
+        (2, '2024-01-01 00:00:00'), (2, '2024-01-03 00:00:00'), (2, '2024-01-03 00:00:00'), (3, NULL), (3, NULL),
+        (3, '2024-01-01 00:00:00'), (NULL, NULL), (NULL, NULL) AS t(id, time)""")
+    append_new_rows(spark, rows, 0, str(tmp_path / "plays"), "id", "time")
+    got = read_appended(spark, str(tmp_path / "plays"), rows.schema).selectExpr("id", "date_format(time, 'dd HH') AS time")
+    assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, [
+        (1, "01 00"), (1, "02 16"), (2, "01 00"), (2, "03 00"), (3, None), (3, "01 00"), (None, None), (None, None)]))
