@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -55,32 +56,34 @@ def string_tiles(item: np.ndarray, text: np.ndarray, min_words: int = MIN_WORDS)
     free_item, free_text = np.ones(len(item), bool), np.ones(len(text), bool)
     tiles: list[tuple[int, int, int]] = []
     width = max(min_words, len(item) // 2)
+    def free_length(start: int, other: int) -> int:
+        length = 0
+        while (start + length < len(item) and other + length < len(text)
+               and free_item[start + length] and free_text[other + length]
+               and item[start + length] == text[other + length]):
+            length += 1
+        return length
+
     while True:
         item_hashes, text_hashes = running_hashes(item, width), running_hashes(text, width)
         places: dict[int, list[int]] = {}
         for at in np.flatnonzero(np.isin(text_hashes, item_hashes)).tolist():
             places.setdefault(int(text_hashes[at]), []).append(at)
-        matches = []
-        for start, key in enumerate(item_hashes.tolist()):
-            for other in places.get(key, ()):
-                length = 0
-                while (start + length < len(item) and other + length < len(text)
-                       and free_item[start + length] and free_text[other + length]
-                       and item[start + length] == text[other + length]):
-                    length += 1
-                if length >= width:
-                    matches.append((-length, start, other))
-        if matches and -min(matches)[0] > 2 * width:
-            width = -min(matches)[0]
-            continue
-        for length, start, other in sorted(matches):
-            a, b = slice(start, start - length), slice(other, other - length)
-            if free_item[a].all() and free_text[b].all():
-                free_item[a] = free_text[b] = False
-                tiles.append((start, other, -length))
+        matches = [(-length, start, other) for start, key in enumerate(item_hashes.tolist())
+                   for other in places.get(key, ()) if (length := free_length(start, other)) >= width]
+        heapify(matches)
+        while matches:
+            length, start, other = heappop(matches)
+            left = free_length(start, other)
+            if left == -length:
+                free_item[start:start + left] = free_text[other:other + left] = False
+                tiles.append((start, other, left))
+            elif left >= width:
+                # A tile marked since then covers its end; the rest takes its turn by length.
+                heappush(matches, (-left, start, other))
         if width == min_words:
             return tiles
-        width = max(min_words, width // 2) if not matches else max(min_words, width - 1)
+        width = max(min_words, width // 2)
 
 
 class _Benchmark:

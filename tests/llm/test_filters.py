@@ -136,6 +136,21 @@ def test_tiles_cover_what_greedy_marking_covers():
             assert item[a:a + n] == text[b:b + n]
 
 
+def test_tiles_of_overlapping_fragments():
+    item = list(range(20))
+    text = item[5:14] + [99] + item[:8] + [98] + item[14:] + [97]
+    assert sum(t[2] for t in decontamination.string_tiles(np.array(item), np.array(text))) == 20
+    rng = random.Random(12)
+    for _ in range(200):
+        item = [rng.randrange(30) for _ in range(rng.randrange(3, 30))]
+        text = []
+        for _ in range(5):
+            start = rng.randrange(len(item))
+            text += item[start:start + rng.randrange(3, 15)] + [99] * rng.randrange(2)
+        tiles = decontamination.string_tiles(np.array(item), np.array(text), 3)
+        assert sum(t[2] for t in tiles) == plain_tiles(item, text, 3)
+
+
 def test_leaks_are_found_in_any_order(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     moved = "Seven, eight nine ten eleven twelve! and then one two three four five six."
