@@ -56,6 +56,7 @@ def string_tiles(item: np.ndarray, text: np.ndarray, min_words: int = MIN_WORDS)
     free_item, free_text = np.ones(len(item), bool), np.ones(len(text), bool)
     tiles: list[tuple[int, int, int]] = []
     width = max(min_words, len(item) // 2)
+
     def free_length(start: int, other: int) -> int:
         length = 0
         while (start + length < len(item) and other + length < len(text)
