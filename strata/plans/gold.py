@@ -29,6 +29,7 @@ from strata.session import Workspace
 from strata.streaming import gold as G
 from strata.streaming import kpis as K
 from strata.streaming import silver as S
+from strata.streaming.buckets import BucketedTable
 
 # Commit time splitting the user change log into two applied batches.
 LATE_SPLIT_CUT = "2025-10-01 00:00:00"
@@ -65,14 +66,14 @@ def staging_flow(ws: Workspace, entity: Entity, source: Callable[[SparkSession],
 
 
 def cdc_target(ws: Workspace, entity: Entity, staging_table: str,
-               untracked: tuple = ()) -> G.CdcTarget:
+               deletes: str | None = None) -> G.CdcTarget:
     name = TARGET_NAMES[entity]
     return G.CdcTarget(
         name=name, staging_table=staging_table, table=ws.table("gold", name),
         root=ws.path("gold", name), checkpoint=ws.path("checkpoints", name),
         keys=[entity.key], sequence=entity.sequence,
         scd_type=1 if entity is STREAM else 2,
-        rules=RULES.get(entity.entity, {}), untracked=untracked)
+        rules=RULES.get(entity.entity, {}), deletes=deletes)
 
 
 def record_failures(ws: Workspace, target: str, failures: dict[str, int]) -> None:
@@ -208,8 +209,8 @@ def streaming_user_weekly_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     user_log, play_log = ws.table("gold", "user_changes"), ws.table("gold", "play_changes")
     state = K.WeeklyKpiState(
         plays=cdc_target(ws, STREAM, play_log), users=cdc_target(ws, USER, user_log),
-        cells_table=ws.table("gold", "user_week_cells"), cells_root=ws.path("gold", "cells"),
-        kpi_table=ws.table("gold", "user_weekly_kpis"), kpi_root=ws.path("gold", "kpis"))
+        cells=BucketedTable(spark, ws.table("gold", "user_week_cells"), ws.path("gold", "cells"), [USER.key]),
+        kpis=BucketedTable(spark, ws.table("gold", "user_weekly_kpis"), ws.path("gold", "kpis"), ["year"], buckets=1))
     users, plays = read_entity(spark, sf_dir, USER), read_entity(spark, sf_dir, STREAM)
     cut = F.lit(LATE_SPLIT_CUT).cast("timestamp_ntz")
     for arrived in (F.col("loaded_at") <= cut, ~(F.col("loaded_at") <= cut)):
@@ -222,8 +223,7 @@ def streaming_user_weekly_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
             spark.catalog.refreshTable(log.replace("`", ""))
             K.start(spark, spark.readStream.table(log), ws.path("checkpoints", f"kpi_{name}"),
                     fn, state).awaitTermination()
-    spark.catalog.refreshTable(state.kpi_table.replace("`", ""))
-    return spark.read.table(state.kpi_table)
+    return state.kpis.read_rows()
 
 
 GOLD_DIM_USER_REFERENCE_SQL = GOLD_DIM_USER_SQL

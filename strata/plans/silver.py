@@ -7,12 +7,17 @@ cut by commit time (``loaded_at``), as successive ingest runs would.
 
 from __future__ import annotations
 
+import itertools
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.quality import union_all
 from strata.plans.model import SILVER_DEDUP, SILVER_TRACK_SQL, clean_track
+from strata.sources import fs
 from strata.sources.ingest import BronzeSink
+from strata.sources.schemas import SchemaStore
 from strata.sources.tables import (ARTIST, DATE, ENTITIES, STREAM, TRACK, USER, Entity,
                                    read_entity, table_path)
 from strata.session import Workspace
@@ -45,8 +50,24 @@ def entity_flow(ws: Workspace, entity: Entity, source: S.FileSource,
 
 
 def _silver_job(spark: SparkSession, sf_dir: str, entity: Entity) -> DataFrame:
-    ws = Workspace.open(spark, sf_dir)
-    flow = entity_flow(ws, entity, table_source(sf_dir, entity))
+    """Bring an entity's lasting silver table up to date with its source and read it.
+
+    New source files are appended. If a file was replaced or removed since an
+    earlier run, the table starts anew from what the source holds now.
+    """
+    ws, source = Workspace.open(spark, sf_dir), table_source(sf_dir, entity)
+    flow = entity_flow(ws, entity, source)
+    found, first = fs.list_states(spark, source.folder), flow
+    for attempt in itertools.count(1):
+        seen = SchemaStore(spark, flow.schema_location).seen()
+        if all(found.get(name) == state for name, state in seen.items()):
+            break
+        flow = replace(first, **{place: f"{getattr(first, place)}_{attempt}"
+                                 for place in ("table_path", "checkpoint", "schema_location")})
+    current = spark.catalog.tableExists(flow.table.replace("`", "")) and spark.sql(
+        f"DESCRIBE TABLE EXTENDED {flow.table}").where("col_name = 'Location'").first()["data_type"]
+    if current and current.rsplit("/", 1)[-1] != flow.table_path.rsplit("/", 1)[-1]:
+        spark.sql(f"DROP TABLE {flow.table}")
     S.run(spark, flow)
     return spark.read.table(flow.table)
 

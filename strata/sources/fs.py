@@ -7,6 +7,8 @@ Works for any filesystem Spark can write to (local, HDFS, object stores).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -58,3 +60,50 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
         if status.isDirectory() and not name.startswith(("_", ".")):
             names.append(name)
     return sorted(names)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the visible files directly in ``path`` (none if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def list_states(spark: SparkSession, path: str) -> dict[str, str]:
+    """Name of everything visible directly in ``path``, with size and time for files.
+
+    If ``path`` is a file, it is the only entry. Folders have no state: what is
+    in them counts as complete once they appear.
+    """
+    fs, p = _fs(spark, path)
+    states = {}
+    for status in fs.listStatus(p) if fs.exists(p) else []:
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            states[name] = "" if status.isDirectory() else f"{status.getLen()} {status.getModificationTime()}"
+    return states
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small UTF-8 file as a string."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears whole; an existing file is an error."""
+    folder, name = path.rsplit("/", 1)
+    unfinished = f"{folder}/.{name}_{uuid.uuid4().hex}"
+    fs, p = _fs(spark, unfinished)
+    stream = fs.create(p, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if exists(spark, path):
+        raise FileExistsError(path)
+    rename(spark, unfinished, path)

@@ -1,9 +1,9 @@
 """Schema drift for bronze loads: stored schemas, added columns and rescued values.
 
-* Evolution (the default): each table's schema is inferred from its bronze
+* Evolution (the default): each table's schema is inferred from its new bronze
   files, merged with the schema stored for that table, and stored again in a
-  location of the table's own. Columns that appear later are appended; rows
-  from older loads read them as null.
+  location of the table's own, with the names of the files it covers. Columns
+  that appear later are appended; rows from older loads read them as null.
 * Rescue: the schema is fixed. A value whose type does not fit its declared
   column becomes null there and is kept, as text, in a ``_rescued_data``
   JSON object together with the file it came from.
@@ -22,28 +22,33 @@ from strata.sources import fs
 RESCUE_COL = "_rescued_data"
 
 
+class SourceReplacedError(RuntimeError):
+    """A file that a table has already taken in was replaced by another of its name."""
+
+
 class SchemaStore:
-    """Versioned schema documents for one table, in a folder of the table's own."""
+    """Versioned documents of one table: its schema and the source files it was inferred from."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
 
+    def _newest(self) -> dict:
+        names = fs.list_files(self.spark, self.location)
+        return json.loads(fs.read_text(self.spark, f"{self.location}/{max(names)}")) if names else {}
+
     def read(self) -> T.StructType | None:
-        if not fs.exists(self.spark, self.location):
-            return None
-        docs = self.spark.read.schema("version bigint, schema string").json(self.location)
-        row = docs.orderBy(F.desc("version")).first()
-        return T.StructType.fromJson(json.loads(row["schema"])) if row else None
+        doc = self._newest()
+        return T.StructType.fromJson(doc["schema"]) if doc else None
 
-    def write(self, schema: T.StructType, version: int) -> None:
-        doc = self.spark.createDataFrame([(version, schema.json())], "version bigint, schema string")
-        doc.coalesce(1).write.mode("append").json(self.location)
+    def seen(self) -> dict[str, str]:
+        """Files and loads that the stored schema covers, with size and time of files."""
+        return self._newest().get("seen", {})
 
-    def versions(self) -> int:
-        if not fs.exists(self.spark, self.location):
-            return 0
-        return self.spark.read.schema("version bigint, schema string").json(self.location).count()
+    def write(self, schema: T.StructType, seen: dict[str, str]) -> None:
+        number = len(fs.list_files(self.spark, self.location))
+        fs.write_text(self.spark, f"{self.location}/{number:09d}.json",
+                      json.dumps({"schema": schema.jsonValue(), "seen": seen}))
 
 
 def merge_schemas(stored: T.StructType | None, inferred: T.StructType) -> T.StructType:
@@ -54,21 +59,35 @@ def merge_schemas(stored: T.StructType | None, inferred: T.StructType) -> T.Stru
     return T.StructType(list(stored.fields) + [f for f in inferred.fields if f.name not in names])
 
 
-def infer_schema(spark: SparkSession, folder: str, glob: str | None = None) -> T.StructType:
-    """Merged schema of the Parquet files under ``folder`` (footers only)."""
+def infer_schema(spark: SparkSession, paths: list[str], glob: str | None = None) -> T.StructType:
+    """Merged schema of the Parquet files at or under ``paths`` (footers only)."""
     reader = spark.read.option("mergeSchema", "true").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.parquet(folder).schema
+    return reader.parquet(*paths).schema
+
+
+def replaced(found: dict[str, str], seen: dict[str, str]) -> list[str]:
+    """Names among ``seen`` that now stand for another file."""
+    return [name for name, state in seen.items() if found.get(name, state) != state]
 
 
 def evolve(spark: SparkSession, folder: str, store: SchemaStore,
            glob: str | None = None) -> T.StructType:
-    """Infer, merge with the stored schema and store the result if it changed."""
-    stored = store.read()
-    merged = merge_schemas(stored, infer_schema(spark, folder, glob))
-    if stored is None or merged != stored:
-        store.write(merged, store.versions() + 1)
+    """Merge the schema of files new in ``folder`` with the stored one, and store the result.
+
+    Raises ``SourceReplacedError`` if a file seen before is now another, since
+    a stream would not read it again.
+    """
+    stored, seen, found = store.read(), store.seen(), fs.list_states(spark, folder)
+    if changed := replaced(found, seen):
+        raise SourceReplacedError(f"already read, but replaced since: {', '.join(changed)} in {folder}")
+    new = [name for name in found if name not in seen]
+    if stored is not None and not new:
+        return stored
+    paths = [folder] if stored is None else [f"{folder}/{name}" for name in new]
+    merged = merge_schemas(stored, infer_schema(spark, paths, glob))
+    store.write(merged, seen | found)
     return merged
 
 

@@ -4,27 +4,25 @@ Staging: silver (or source) rows stream into an append-only staging table;
 expectations drop failing rows on the way in and their per-rule counts are
 recorded from the stream's observed metrics.
 
-Targets: a stream over the staging table runs ``foreachBatch``. For each
-micro-batch:
-
-* type 2 - the batch's distinct keys are the touched keys; their history is
-  recomputed from the whole staging log (``left_semi``), so a late change is
-  spliced in by its sequence value, not its arrival; untouched keys are kept
-  from the current target (``left_anti``);
-* type 1 - the target and the batch are reduced together to the latest row
-  per key, so an older re-sent row loses whatever its arrival.
-
-Each batch writes a new snapshot folder and then repoints the catalog table
-at it, so readers never see a partial table. The batch id published last is
-kept as a table property and in the snapshot's name, so a session whose
-catalog has forgotten the table finds its last snapshot again; a replayed batch that was already published is
-skipped, and recomputing a batch gives the same rows, so results never
-depend on batch boundaries, arrival order or replays.
+Targets: a stream over the staging table runs ``foreachBatch``. A target's rows
+are stored in buckets of keys (``strata.streaming.buckets``), and a micro-batch
+reads and rewrites only the buckets that hold its keys:
+
+* type 2 - the stored versions and the batch's changes together give the
+  history again, so a late change is spliced in by its sequence value, not its
+  arrival. Changes that delete their key are stored too, but not shown: they
+  end a version and open none;
+* type 1 - stored rows and the batch are reduced to the latest row per key, so
+  an older re-sent row loses whatever its arrival.
+
+Each batch publishes one new version, so readers never see a partial table.
+Versions record the batch they include: a replayed batch is skipped, and
+recomputing one gives the same rows, so results never depend on batch
+boundaries, arrival order or replays.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -34,9 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import scd
 from strata.operators.quality import expect_or_drop, passes
-from strata.sources import fs
-
-BATCH_PROPERTY = "strata.published_batch"
+from strata.streaming.buckets import BUCKETS, BucketedTable
 
 
 def _bare(name: str) -> str:
@@ -58,7 +54,10 @@ class StagingFlow:
 
 @dataclass
 class CdcTarget:
-    """A type 1 or type 2 table maintained from a staging log."""
+    """A type 1 or type 2 table maintained from a staging log.
+
+    ``deletes`` is a condition that tells changes which delete their key (type 2 only).
+    """
 
     name: str
     staging_table: str
@@ -69,7 +68,16 @@ class CdcTarget:
     sequence: str
     scd_type: int = 2
     rules: Mapping[str, str] = field(default_factory=dict)
-    untracked: Sequence[str] = ()
+    deletes: str | None = None
+    buckets: int = BUCKETS
+    _store: BucketedTable | None = None
+
+    def store(self, spark: SparkSession) -> BucketedTable:
+        """The target's stored rows."""
+        if self._store is None:
+            shown = f"NOT coalesce({self.deletes}, false)" if self.deletes else None
+            self._store = BucketedTable(spark, self.table, self.root, list(self.keys), self.buckets, shown)
+        return self._store
 
 
 def start_staging(spark: SparkSession, flow: StagingFlow) -> StreamingQuery:
@@ -104,83 +112,26 @@ def run_staging(spark: SparkSession, flow: StagingFlow) -> dict[str, int]:
     return rule_failures(q, flow)
 
 
-def published_batch(spark: SparkSession, table: str) -> int:
-    if not spark.catalog.tableExists(_bare(table)):
-        return -1
-    props = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
-    return int(props.get(BATCH_PROPERTY, -1))
-
-
-def restore(spark: SparkSession, table: str, root: str) -> None:
-    """Register the last published snapshot under ``root`` if the catalog lacks the table."""
-    if spark.catalog.tableExists(_bare(table)):
-        return
-    published = [(int(name.split("_")[1]), name) for name in fs.list_folders(spark, root)
-                 if name.startswith("batch_") and fs.exists_complete(spark, f"{root}/{name}")]
-    if published:
-        batch_id, name = max(published)
-        _point(spark, table, f"{root}/{name}", batch_id)
-
-
-def stage(snapshot: DataFrame, root: str) -> str:
-    """Write a snapshot that readers do not see yet; returns its folder."""
-    folder = f"{root}/staged_{uuid.uuid4().hex}"
-    snapshot.write.option("compression", "snappy").parquet(folder)
-    return folder
-
-
-def publish(spark: SparkSession, table: str, snapshot: DataFrame, root: str,
-            batch_id: int) -> None:
-    """Write a new snapshot folder, then point the table at it."""
-    publish_staged(spark, table, stage(snapshot, root), root, batch_id)
-
-
-def publish_staged(spark: SparkSession, table: str, staged: str, root: str, batch_id: int) -> None:
-    """Give a staged snapshot its batch's name and point the table at it."""
-    folder = f"{root}/batch_{batch_id:010d}_{uuid.uuid4().hex[:8]}"
-    fs.rename(spark, staged, folder)
-    _point(spark, table, folder, batch_id)
-
-
-def _point(spark: SparkSession, table: str, folder: str, batch_id: int) -> None:
-    if spark.catalog.tableExists(_bare(table)):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
-        spark.catalog.refreshTable(_bare(table))
-    else:
-        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BATCH_PROPERTY}' = '{batch_id}')")
+def merge(target: CdcTarget, stored: DataFrame | None, changes: DataFrame) -> DataFrame:
+    """The target's rows for the keys of ``stored`` and ``changes`` together."""
+    if stored is not None:
+        changes = stored.select(changes.columns).unionByName(changes)
+    build = scd.latest_per_key if target.scd_type == 1 else scd.scd2_history
+    return build(changes, list(target.keys), target.sequence)
 
 
-def recompute(target: CdcTarget, log: DataFrame) -> DataFrame:
-    log = expect_or_drop(log, target.rules)
-    if target.untracked:
-        return scd.scd2_history_untracked(log, target.keys, target.sequence, target.untracked)
-    return scd.scd2_history(log, target.keys, target.sequence)
+def valid_changes(target: CdcTarget, batch: DataFrame) -> DataFrame:
+    return scd.drop_incomplete(expect_or_drop(batch, target.rules), list(target.keys), target.sequence)
 
 
 def apply_batch(spark: SparkSession, target: CdcTarget, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of staging rows to the target."""
-    restore(spark, target.table, target.root)
-    if batch_id <= published_batch(spark, target.table):
+    store = target.store(spark)
+    if batch_id <= store.last_batch():
         return
-    exists = spark.catalog.tableExists(_bare(target.table))
-    current = spark.read.table(target.table) if exists else None
-    keys = list(target.keys)
-    if target.scd_type == 1:
-        rows = expect_or_drop(batch, target.rules)
-        if current is not None:
-            rows = current.select(*rows.columns).unionByName(rows)
-        snapshot = scd.latest_per_key(rows, keys, target.sequence)
-    else:
-        touched = scd.touched(batch, keys)
-        log = spark.read.table(target.staging_table)
-        changed = recompute(target, log.join(touched, keys, "left_semi"))
-        if current is not None:
-            kept = current.join(touched, keys, "left_anti")
-            snapshot = kept.unionByName(changed.select(*kept.columns))
-        else:
-            snapshot = changed
-    publish(spark, target.table, snapshot, target.root, batch_id)
+    changes = valid_changes(target, batch)
+    touched = store.touched(changes)
+    store.replace(merge(target, store.read_stored(touched), changes), touched, batch_id)
 
 
 def start_target(spark: SparkSession, target: CdcTarget) -> StreamingQuery:
@@ -200,15 +151,9 @@ def run_target(spark: SparkSession, target: CdcTarget) -> DataFrame:
 
 def finish_target(spark: SparkSession, target: CdcTarget) -> DataFrame:
     """Read a drained target; a target whose log has no rows yet is created empty."""
-    restore(spark, target.table, target.root)
-    if not spark.catalog.tableExists(_bare(target.table)):
-        empty = spark.read.table(target.staging_table).where(F.lit(False))
-        snapshot = (scd.latest_per_key(empty, list(target.keys), target.sequence)
-                    if target.scd_type == 1 else recompute(target, empty))
-        publish(spark, target.table, snapshot, target.root, -1)
-    return read_target(spark, target)
-
-
-def read_target(spark: SparkSession, target: CdcTarget) -> DataFrame:
-    spark.catalog.refreshTable(_bare(target.table))
-    return spark.read.table(target.table)
+    store = target.store(spark)
+    if store.manifest() is None:
+        store.replace(merge(target, None, spark.read.table(target.staging_table).where(F.lit(False))))
+    elif not spark.catalog.tableExists(_bare(target.table)):
+        store.show()
+    return store.read_rows()

@@ -3,13 +3,12 @@
 Weekly user KPIs are kept up to date from two change streams:
 
 * plays stream into the type 1 play fact (latest row per stream_id);
-* each plays micro-batch recomputes only the (user, year, week) cells its
-  plays touch - both the cells of the versions being replaced and those of
-  the new versions - from the updated fact, and swaps them into a per
-  user-week aggregate;
+* each plays micro-batch subtracts the replaced versions of its plays from
+  their (user, year, week) cells and adds the new versions, so it reads and
+  rewrites only the buckets of the fact and of the cells that it touches;
 * user changes stream into the type 2 user history;
-* after every batch the KPI table is rebuilt from the user-week aggregate
-  joined to the open user versions. That aggregate is bounded by users x
+* after every batch the KPI table is rebuilt from the user-week cells
+  joined to the open user versions. The cells are bounded by users x
   weeks, far smaller than the plays, and a user's newest version regroups
   all of the user's weeks, including weeks counted in earlier batches.
 """
@@ -27,10 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.columns import calendar_year, week_of_year
 from strata.operators import scd
-from strata.operators.quality import expect_or_drop
 from strata.sources import fs
-from strata.streaming.gold import (CdcTarget, apply_batch, publish, publish_staged,
-                                   published_batch, restore, stage)
+from strata.streaming.buckets import BucketedTable
+from strata.streaming.gold import CdcTarget, apply_batch, merge, valid_changes
 
 CELL = ["user_id", "year", "week"]
 
@@ -43,13 +41,19 @@ def with_cell(plays: DataFrame, ts_col: str = "stream_timestamp") -> DataFrame:
 
 
 def cells_of(tagged: DataFrame) -> DataFrame:
-    """Per (user, year, week): plays and listening seconds."""
+    """Per (user, year, week): plays, listening seconds, and how many plays have any."""
     return (tagged.groupBy(*CELL)
-            .agg(F.count(F.lit(1)).alias("plays"), F.sum("listen_duration").alias("listen")))
+            .agg(F.count(F.lit(1)).alias("plays"), F.sum("listen_duration").alias("listen"),
+                 F.count("listen_duration").alias("listened")))
 
 
-def cell_keys(plays: DataFrame) -> DataFrame:
-    return with_cell(plays).select(*CELL)
+def add_cells(*parts: DataFrame) -> DataFrame:
+    """Cells summed up; those left without plays go."""
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return (rows.groupBy(*CELL).agg(*(F.sum(c).alias(c) for c in ("plays", "listen", "listened")))
+            .where("plays > 0").withColumn("listen", F.expr("CASE WHEN listened > 0 THEN listen END")))
 
 
 def kpis_from_cells(cells: DataFrame, users: DataFrame) -> DataFrame:
@@ -66,71 +70,50 @@ class WeeklyKpiState:
 
     plays: CdcTarget          # type 1 play fact
     users: CdcTarget          # type 2 user history
-    cells_table: str
-    cells_root: str
-    kpi_table: str
-    kpi_root: str
-
-
-def _read_or_none(spark: SparkSession, table: str) -> DataFrame | None:
-    bare = table.replace("`", "")
-    if not spark.catalog.tableExists(bare):
-        return None
-    spark.catalog.refreshTable(bare)
-    return spark.read.table(table)
-
-
-def refresh_kpi_table(spark: SparkSession, state: WeeklyKpiState, batch_id: int) -> None:
-    restore(spark, state.cells_table, state.cells_root)
-    restore(spark, state.users.table, state.users.root)
-    restore(spark, state.kpi_table, state.kpi_root)
-    cells = _read_or_none(spark, state.cells_table)
-    users = _read_or_none(spark, state.users.table)
-    if cells is None or users is None:
-        return
-    kpis = kpis_from_cells(cells, scd.open_versions(users))
-    publish(spark, state.kpi_table, kpis, state.kpi_root, batch_id)
+    cells: BucketedTable      # plays and listening time per user and week
+    kpis: BucketedTable
+
+
+def refresh_kpi_table(spark: SparkSession, state: WeeklyKpiState) -> None:
+    cells, users = state.cells.read_rows(), state.users.store(spark).read_rows()
+    if cells is not None and users is not None:
+        state.kpis.replace(kpis_from_cells(cells, scd.open_versions(users)))
 
 
 def apply_plays(spark: SparkSession, state: WeeklyKpiState, batch: DataFrame,
                 batch_id: int) -> None:
-    """One plays micro-batch: swap the touched cells, rebuild the KPIs, publish the new fact.
+    """One plays micro-batch: move its plays between cells, rebuild the KPIs, publish the new fact.
 
     The fact comes last because its batch number marks the batch as done: after
-    a stop in between, the replay starts from the old fact and redoes the rest.
+    a stop in between, the replay starts from the old fact, and the cells tell
+    by their own batch number whether they have changed already.
     """
-    target = state.plays
-    restore(spark, target.table, target.root)
-    restore(spark, state.cells_table, state.cells_root)
-    if batch_id <= published_batch(spark, target.table):
+    fact, cells = state.plays.store(spark), state.cells
+    if batch_id <= fact.last_batch():
         return
-    batch = expect_or_drop(batch, target.rules).persist()
-    previous = _read_or_none(spark, target.table)
-    ids = batch.select(target.keys[0]).distinct()
-    rows = batch if previous is None else previous.select(*batch.columns).unionByName(batch)
-    plays = scd.latest_per_key(rows, list(target.keys), target.sequence)
-    staged = stage(plays, target.root)
-    plays = spark.read.parquet(staged)
-    touched = cell_keys(plays.join(ids, target.keys, "left_semi"))
-    if previous is not None:
-        touched = touched.unionByName(cell_keys(previous.join(ids, target.keys, "left_semi")))
-    touched = touched.distinct()
-    tagged = with_cell(plays)
-    fresh = cells_of(tagged.join(touched, CELL, "left_semi") if previous is not None else tagged)
-    cells = _read_or_none(spark, state.cells_table)
-    if cells is not None:
-        fresh = cells.join(touched, CELL, "left_anti").unionByName(fresh)
-    publish(spark, state.cells_table, fresh, state.cells_root, batch_id)
-    batch.unpersist()
-    refresh_kpi_table(spark, state, batch_id)
-    publish_staged(spark, target.table, staged, target.root, batch_id)
+    changes = valid_changes(state.plays, batch)
+    touched = fact.touched(changes)
+    previous = fact.read_stored(touched)
+    plays = merge(state.plays, previous, changes)
+    staged = fact.stage(plays)
+    if batch_id > cells.last_batch():
+        ids = changes.select(*state.plays.keys).distinct()
+        moved = [cells_of(with_cell(fact.read_staged(staged, plays.schema).join(ids, state.plays.keys, "left_semi")))]
+        if previous is not None:
+            gone = cells_of(with_cell(previous.join(ids, state.plays.keys, "left_semi")))
+            moved.append(gone.select(*CELL, *((-F.col(c)).alias(c) for c in ("plays", "listen", "listened"))))
+        of_users = cells.touched(moved[0] if previous is None else moved[0].unionByName(moved[1]))
+        stored = cells.read_stored(of_users)
+        cells.replace(add_cells(*moved, *([] if stored is None else [stored])), of_users, batch_id)
+    refresh_kpi_table(spark, state)
+    fact.publish(staged, plays.schema, touched, batch_id)
 
 
 def apply_users(spark: SparkSession, state: WeeklyKpiState, batch: DataFrame,
                 batch_id: int) -> None:
     """One user micro-batch: recompute the touched users' history, rebuild the KPIs."""
     apply_batch(spark, state.users, batch, batch_id)
-    refresh_kpi_table(spark, state, 10**9 + batch_id)
+    refresh_kpi_table(spark, state)
 
 
 def start(spark: SparkSession, changes: DataFrame, checkpoint: str,

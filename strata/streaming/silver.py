@@ -2,8 +2,9 @@
 
 Each flow reads newly landed Parquet files once (a file stream source whose
 progress lives in the flow's checkpoint), applies its cleaning, optionally
-deduplicates with streaming state, and appends to a catalog table at an
-explicit path. Runs use ``availableNow``: drain everything pending, then
+deduplicates, and appends to a catalog table at an explicit path. Deduplication
+keeps no streaming state: the keys a table has taken in are stored in buckets,
+and each batch looks only into those of its own keys. Runs use ``availableNow``: drain everything pending, then
 stop, so a scheduled run resumes exactly where the previous one ended and a
 rerun with no new files appends nothing.
 
@@ -13,14 +14,18 @@ would let a table pick up another table's columns.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.sources import fs
 from strata.sources.schemas import RESCUE_COL, SchemaStore, evolve
+from strata.streaming.buckets import BucketedTable
 
 # The file source skips files this much older than the newest it has seen; a table's
 # files may be of any age, so the limit lies beyond any retention.
@@ -61,6 +66,14 @@ class SilverFlow:
     dedup_keys: Sequence[str] | None = None
     schema: T.StructType | None = None   # fixed schema; None means evolve
     options: dict = field(default_factory=dict)
+    _keys: BucketedTable | None = None
+
+    def known_keys(self, spark: SparkSession) -> BucketedTable:
+        """The deduplication keys of all rows in the table."""
+        if self._keys is None:
+            name = f"{self.table[:-1]}_keys`" if self.table.endswith("`") else f"{self.table}_keys"
+            self._keys = BucketedTable(spark, name, f"{self.table_path}_keys", [self.dedup_keys[0]])
+        return self._keys
 
 
 def drop_rescue(df: DataFrame) -> DataFrame:
@@ -85,20 +98,56 @@ def _add_new_columns(spark: SparkSession, table: str, schema: T.StructType) -> N
         spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
 
 
+def greatest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per combination of ``keys``, nulls included: the greatest in column order."""
+    rest = [c for c in rows.columns if c not in keys]
+    if not rest:
+        return rows.distinct()
+    return (rows.groupBy(*keys).agg(F.max(F.struct(*rest)).alias("kept_row"))
+            .select(*(F.col(c) if c in keys else F.col(f"kept_row.{c}").alias(c) for c in rows.columns)))
+
+
+def append_unknown(spark: SparkSession, flow: SilverFlow, batch: DataFrame, batch_id: int) -> None:
+    """Append the batch's rows whose key the table lacks, one per key.
+
+    The rows appear with one rename and their keys are stored after that; a
+    replay goes on where the first attempt stopped.
+    """
+    keys, known = list(flow.dedup_keys), flow.known_keys(spark)
+    if batch_id <= known.last_batch():
+        return
+    landed = f"{flow.table_path}/batch_{batch_id:010d}"
+    if not fs.exists(spark, landed):
+        rows = greatest_per_key(batch, keys)
+        stored = known.read_stored(known.touched(batch))
+        if stored is not None:
+            stored = stored.toDF(*(f"known_{k}" for k in keys))
+            same = [F.col(k).eqNullSafe(F.col(f"known_{k}")) for k in keys]
+            rows = rows.join(stored, same, "left_anti")
+        staged = f"{flow.table_path}_staged/{uuid.uuid4().hex}"
+        rows.write.parquet(staged)
+        fs.rename(spark, staged, landed)
+    new = spark.read.schema(batch.schema).parquet(landed).select(*keys)
+    touched = known.touched(new)
+    stored = known.read_stored(touched)
+    known.replace(new if stored is None else stored.unionByName(new), touched, batch_id)
+
+
 def start(spark: SparkSession, flow: SilverFlow) -> StreamingQuery:
     """Start one run of a flow: drain all pending files, then stop."""
     schema = resolve_schema(spark, flow)
     out = flow.transform(drop_rescue(flow.source.stream(spark, schema)))
-    if flow.dedup_keys:
-        out = out.dropDuplicates(list(flow.dedup_keys))
     _add_new_columns(spark, flow.table, out.schema)
-    return (out.writeStream.format("parquet")
-            .option("checkpointLocation", flow.checkpoint)
-            .option("path", flow.table_path)
-            .outputMode("append")
-            .trigger(availableNow=True)
-            .queryName(f"{flow.name}_{abs(hash(flow.checkpoint)) % 10**8}")
-            .toTable(flow.table))
+    writer = (out.writeStream.option("checkpointLocation", flow.checkpoint)
+              .trigger(availableNow=True)
+              .queryName(f"{flow.name}_{abs(hash(flow.checkpoint)) % 10**8}"))
+    if flow.dedup_keys:
+        fs.mkdirs(spark, flow.table_path)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out.schema)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {flow.table} ({columns}) USING parquet "
+                  f"OPTIONS (recursiveFileLookup 'true') LOCATION '{flow.table_path}'")
+        return writer.foreachBatch(lambda batch, number: append_unknown(spark, flow, batch, number)).start()
+    return writer.format("parquet").option("path", flow.table_path).outputMode("append").toTable(flow.table)
 
 
 def run(spark: SparkSession, flow: SilverFlow) -> None:

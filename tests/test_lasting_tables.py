@@ -9,7 +9,10 @@ import pytest
 from strata.plans import analytics as P
 from strata.plans import silver as V
 from strata.session import Workspace
+from strata.sources import schemas
+from strata.sources.schemas import SourceReplacedError
 from strata.sources.tables import STREAM
+from strata.streaming import silver as S
 from strata.streaming.silver import FileSource
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -71,3 +74,68 @@ def test_dedup_drops_repeats_and_keeps_late_plays(spark, tmp_path):
     assert sorted((r.stream_id or 0, r.track_id) for r in got.collect()) == [
         (0, 10), (0, 11), (1, 10), (2, 10), (3, 20), (4, 20)]
     assert V.dedup_plays(spark, source, ws).count() == 6
+
+
+def test_replaced_and_removed_source_files_are_noticed(spark, sf0001, tmp_path):
+    source = spark.read.parquet(f"{sf0001}/dim_date.parquet")
+    source.limit(100).coalesce(1).write.parquet(str(tmp_path / "part"))
+    one = tmp_path / "one" / "dim_date.parquet"
+    one.parent.mkdir()
+
+    def deliver(rows):
+        folder = tmp_path / f"delivery_{rows.count()}"
+        rows.coalesce(1).write.parquet(str(folder))
+        one.write_bytes(next(folder.glob("part-*")).read_bytes())
+
+    deliver(source.limit(100))
+    assert V.silver_date(spark, str(one.parent)).count() == 100
+    deliver(source)
+    for _ in range(2):
+        assert V.silver_date(spark, str(one.parent)).count() == source.count()
+    many = str(tmp_path / "many")
+    source.limit(50).write.parquet(f"{many}/dim_date.parquet")
+    assert V.silver_date(spark, many).count() == 50
+    source.limit(70).write.mode("append").parquet(f"{many}/dim_date.parquet")
+    assert V.silver_date(spark, many).count() == 120
+    source.write.mode("overwrite").parquet(f"{many}/dim_date.parquet")
+    assert V.silver_date(spark, many).count() == source.count()
+
+
+def test_stream_refuses_a_replaced_load(spark, tmp_path):
+    ws = Workspace.create(spark, "replaced_load")
+    folder = tmp_path / "loads"
+    spark.range(3).coalesce(1).write.parquet(str(folder))
+    flow = S.SilverFlow("loads", FileSource(str(folder)), ws.table("silver", "loads"), ws.path("silver", "loads"),
+                        ws.path("cp"), ws.path("schemas"))
+    S.run(spark, flow)
+    part = next(folder.glob("part-*"))
+    part.write_bytes(part.read_bytes() + b" ")
+    with pytest.raises(SourceReplacedError):
+        S.run(spark, flow)
+
+
+def test_only_new_files_are_asked_for_their_schema(spark, tmp_path, monkeypatch):
+    asked = []
+    infer = schemas.infer_schema
+    monkeypatch.setattr(schemas, "infer_schema", lambda s, paths, glob=None: asked.append(paths) or infer(s, paths, glob))
+    store = schemas.SchemaStore(spark, str(tmp_path / "schema"))
+    bronze = str(tmp_path / "bronze")
+    spark.range(3).write.parquet(f"{bronze}/load1")
+    assert schemas.evolve(spark, bronze, store).names == ["id"]
+    spark.range(3).selectExpr("id", "'x' AS added").write.parquet(f"{bronze}/load2")
+    for _ in range(2):
+        assert schemas.evolve(spark, bronze, store).names == ["id", "added"]
+    assert asked == [[bronze], [f"{bronze}/load2"]]
+
+
+def test_greatest_row_of_a_pair_stays(spark, tmp_path):
+    ws = Workspace.create(spark, "pairs")
+    flow = S.SilverFlow("pairs", FileSource(str(tmp_path / "in")), ws.table("silver", "pairs"), ws.path("silver", "pairs"),
+                        ws.path("cp"), ws.path("schemas"), dedup_keys=["k", "t"])
+    for rows in ([(1, 1, "a"), (1, 1, "b"), (1, 1, None), (None, None, "x"), (None, None, "y")],
+                 [(1, 1, "c"), (None, None, "z"), (1, None, "n"), (2, 1, "m")]):
+        spark.createDataFrame(rows, "k int, t int, v string").repartition(3).write.mode("append").parquet(str(tmp_path / "in"))
+        S.run(spark, flow)
+    S.run(spark, flow)
+    got = [tuple(r) for r in spark.read.table(flow.table).collect()]
+    assert sorted(map(repr, got)) == sorted(map(repr, [(1, 1, "b"), (None, None, "y"), (1, None, "n"), (2, 1, "m")]))

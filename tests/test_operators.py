@@ -13,6 +13,8 @@ from strata.functions.columns import (duration_bucket, email_is_valid, iso_week_
 from strata.operators import analytics as A
 from strata.operators import scd
 from strata.operators.joins import JoinEntry, star_join, version_at
+from strata.session import Workspace
+from strata.streaming.gold import CdcTarget, apply_batch
 
 SCHEMA = "k bigint, v string, seq bigint"
 
@@ -114,9 +116,13 @@ def test_scd2_independent_of_batches_order_and_replays(spark, changes, split, re
     whole = scd.scd2_history(spark.createDataFrame(changes, SCHEMA), "k", "seq")
     reordered = list(reversed(changes))
     parts = [reordered[:split], reordered[split:]] + ([reordered[:split]] if replay else [])
-    log = spark.createDataFrame([r for p in parts for r in p], SCHEMA)
-    again = scd.scd2_history(log, "k", "seq")
+    ws = Workspace.create(spark, "batches")
+    target = CdcTarget("t", "", ws.table("gold", "t"), ws.path("gold", "t"), ws.path("cp"), ["k"], "seq", buckets=2)
+    for batch_id, part in enumerate(parts):
+        for _ in range(1 + replay):
+            apply_batch(spark, target, spark.createDataFrame(part, SCHEMA), batch_id)
+    again = spark.read.table(target.table)
     cols = ["k", "v", scd.START_AT, scd.END_AT]
     assert _rows(whole, *cols) == _rows(again, *cols)
-    opened = whole.where(F.col(scd.END_AT).isNull()).groupBy("k").count().collect()
+    opened = again.where(F.col(scd.END_AT).isNull()).groupBy("k").count().collect()
     assert all(r["count"] == 1 for r in opened)

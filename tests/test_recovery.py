@@ -10,6 +10,7 @@ from strata.plans import silver
 from strata.session import Workspace
 from strata.sources.tables import STREAM, USER
 from strata.streaming import gold, kpis
+from strata.streaming.buckets import BucketedTable
 from strata.streaming.silver import FileSource
 
 
@@ -49,16 +50,20 @@ def test_old_files_are_read(spark, tmp_path):
 def test_target_outlives_the_catalog(spark, scd_type):
     ws = Workspace.create(spark, "restart")
     log = ws.table("staging", "log")
-    target = gold.CdcTarget("t", log, ws.table("gold", "t"), ws.path("gold", "t"), ws.path("cp"),
-                            ["k"], "seq", scd_type)
+
+    def target():
+        return gold.CdcTarget("t", log, ws.table("gold", "t"), ws.path("gold", "t"), ws.path("cp"),
+                              ["k"], "seq", scd_type)
+
     for batch, rows in enumerate([[(1, 1, "a"), (2, 1, "b")], [(2, 2, "c")]]):
         new = spark.createDataFrame(rows, "k int, seq int, v string")
         new.write.mode("append").option("path", ws.path("log")).saveAsTable(log.replace("`", ""))
-        gold.apply_batch(spark, target, new, batch)
-        spark.sql(f"DROP TABLE {target.table}")  # as in a new session with an in-memory catalog
-    rows = {(r.k, r.seq, r.v) for r in gold.finish_target(spark, target).collect()}
-    assert rows == ({(1, 1, "a"), (2, 2, "c")} if scd_type == 1 else {(1, 1, "a"), (2, 1, "b"), (2, 2, "c")})
-    assert gold.published_batch(spark, target.table) == 1
+        gold.apply_batch(spark, target(), new, batch)
+        spark.sql(f"DROP VIEW {target().table}")  # as in a new session with an in-memory catalog
+    want = {(1, 1, "a"), (2, 2, "c")} if scd_type == 1 else {(1, 1, "a"), (2, 1, "b"), (2, 2, "c")}
+    assert {(r.k, r.seq, r.v) for r in gold.finish_target(spark, target()).collect()} == want
+    assert {(r.k, r.seq, r.v) for r in spark.read.table(target().table).collect()} == want
+    assert target().store(spark).last_batch() == 1
 
 
 @pytest.mark.parametrize("stop", [1, 2, 3])
@@ -69,32 +74,35 @@ def test_weekly_kpis_after_a_stop_between_publishes(spark, sf0001, monkeypatch,
         return gold.CdcTarget(name, ws.table("staging", name), ws.table("gold", name), ws.path("gold", name),
                               ws.path("cp", name), [entity.key], entity.sequence, scd_type)
 
+    def table(name, key, buckets):
+        return BucketedTable(spark, ws.table("gold", name), ws.path("gold", name), [key], buckets)
+
     state = kpis.WeeklyKpiState(target("plays", STREAM, 1), target("users", USER, 2),
-                                ws.table("gold", "cells"), ws.path("gold", "cells"),
-                                ws.table("gold", "kpis"), ws.path("gold", "kpis"))
+                                table("cells", "user_id", 4), table("kpis", "year", 1))
     users = spark.read.parquet(f"{sf0001}/dim_user.parquet")
-    users.write.option("path", ws.path("log")).saveAsTable(state.users.staging_table.replace("`", ""))
     kpis.apply_users(spark, state, users, 0)
     plays = spark.read.parquet(f"{sf0001}/fact_stream.parquet").where("stream_timestamp is not null")
     early = plays.where("stream_timestamp < timestamp_ntz'2025-08-01'")
     late = plays.where("not stream_timestamp < timestamp_ntz'2025-08-01'")
     kpis.apply_plays(spark, state, early, 0)
 
-    calls, point = [], gold._point
+    calls, publish = [], BucketedTable.publish
 
     def stopping(*args):
         calls.append(args)
         if len(calls) == stop:
             raise RuntimeError("stopped")
-        point(*args)
+        publish(*args)
 
-    monkeypatch.setattr(gold, "_point", stopping)
+    monkeypatch.setattr(BucketedTable, "publish", stopping)
     with pytest.raises(RuntimeError):
         kpis.apply_plays(spark, state, late, 1)
     monkeypatch.undo()
     kpis.apply_plays(spark, state, late, 1)
-    got = spark.read.table(state.kpi_table)
     want = kpis.kpis_from_cells(
         kpis.cells_of(kpis.with_cell(gold.scd.latest_per_key(plays, [STREAM.key], STREAM.sequence))),
         gold.scd.open_versions(spark.read.table(state.users.table)))
+    # In a new session, the newest figures are found again.
+    spark.sql(f"DROP VIEW {state.kpis.name}")
+    got = table("kpis", "year", 1).read_rows()
     assert got.count() == want.count() and got.exceptAll(want).isEmpty()
