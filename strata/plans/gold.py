@@ -86,12 +86,12 @@ def record_failures(ws: Workspace, target: str, failures: dict[str, int]) -> Non
         "path", ws.path("gold", "expectation_log")).saveAsTable(ws.table("gold", "expectation_log"))
 
 
-def maintain(ws: Workspace, entity: Entity,
-             source: Callable[[SparkSession], DataFrame], clean: bool = True) -> DataFrame:
+def maintain(ws: Workspace, entity: Entity, source: Callable[[SparkSession], DataFrame],
+             clean: bool = True, deletes: str | None = None) -> DataFrame:
     """Stage an entity's rows and drain them into its target; returns the target."""
     flow = staging_flow(ws, entity, source, clean)
     record_failures(ws, TARGET_NAMES[entity], G.run_staging(ws.spark, flow))
-    return G.run_target(ws.spark, cdc_target(ws, entity, flow.table))
+    return G.run_target(ws.spark, cdc_target(ws, entity, flow.table, deletes))
 
 
 def maintain_all(ws: Workspace, sources: dict[Entity, Callable[[SparkSession], DataFrame]],
@@ -199,6 +199,15 @@ def scd2_late_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return target.join(late_keys, USER.key, "left_semi")
 
 
+def user_history_with_deletes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """User history in which a change that carries an end date deletes its user.
+
+    A delete ends the user's version and opens none; a later change opens one again.
+    """
+    ws = Workspace.create(spark, "user_history_with_deletes")
+    return maintain(ws, USER, file_rows(sf_dir, USER), deletes="end_date IS NOT NULL")
+
+
 def streaming_user_weekly_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Weekly user KPIs maintained batch by batch from play and user change streams.
 
@@ -241,6 +250,8 @@ late AS (SELECT DISTINCT d.user_id FROM dim_user d JOIN b1 ON d.user_id = b1.use
 SELECT * FROM h WHERE user_id IN (SELECT user_id FROM late)
 """
 
+USER_HISTORY_WITH_DELETES_SQL = f"SELECT * FROM ({GOLD_DIM_USER_SQL}) WHERE end_date IS NULL"
+
 GOLD_LAYER_RUN_SQL = f"""
 SELECT 'user_staging' AS table_name, count(*) AS row_count
 FROM (SELECT DISTINCT user_id, updated_at FROM dim_user WHERE user_id IS NOT NULL)

@@ -13,10 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.quality import union_all
 from strata.sources.catalog import create_typed_table, insert_rows
 from strata.sources.ingest import (BronzeSink, IngestSpec, Ingestor, extract,
                                    high_water_mark, read_specs, results_frame)
-from strata.sources.jdbc import read_with_bound, write_table
+from strata.sources.jdbc import READ_PARTITIONS, database_source, read_with_bound, write_table
 from strata.sources.tables import (BY_TABLE, INGEST_SPEC_SCHEMA, TRACK, USER,
                                    WATERMARK_SCHEMA, as_of, conform, read_entity,
                                    read_table)
@@ -174,6 +175,30 @@ def source_table_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scanned
 
 
+def ingest_database(spark: SparkSession, url: str, sf_dir: str, ranges: int = READ_PARTITIONS) -> DataFrame:
+    """Incremental ingest of every table in a folder's specs out of a database; one row per spec.
+
+    Each table is read in ``ranges`` ranges of its key at once, landed as one
+    load, and only then is its watermark written. The figures are read back from
+    bronze and the stored watermarks.
+    """
+    ws = Workspace.create(spark, "ingest_database")
+    store, bronze = WatermarkStore(spark, ws.path("watermarks")), BronzeSink(spark, ws.path("bronze"))
+    store.initialize(watermarks_of(spark, sf_dir))
+    ingestor, frames = Ingestor(database_source(spark, url, ranges), bronze, store), []
+    for spec in specs_of(spark, sf_dir):
+        ingestor.ingest(spec)
+        entity = BY_TABLE[spec.table_name]
+        landed = (bronze.read(entity.table, entity.schema) if bronze.loads(entity.table)
+                  else spark.createDataFrame([], entity.schema))
+        frames.append(landed.agg(
+            F.lit(entity.table).alias("table_name"), F.count(F.lit(1)).alias("rows_landed"),
+            F.count_if(F.col(entity.key).isNull()).alias("null_key_rows"),
+            F.countDistinct(entity.key).alias("distinct_keys"),
+            F.lit(store.read(entity.table)).cast("string").alias("new_watermark")))
+    return union_all(frames)
+
+
 def run_schedule(first: dt.datetime, last: dt.datetime,
                  step: dt.timedelta = dt.timedelta(days=1)) -> list[dt.datetime]:
     out, c = [], first

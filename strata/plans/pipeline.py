@@ -8,23 +8,62 @@ later load resumes every stream from its checkpoint, so nothing is read twice.
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.quality import union_all
+from strata.plans.analytics import USER_WEEKLY_KPIS_SQL
 from strata.plans.gold import TARGET_NAMES, run_gold_layer
 from strata.plans.ingest import INITIAL_LOAD_CUT, source_reader, specs_of
 from strata.plans.model import (ARTIST_COLS, DATE_COLS, SILVER_TRACK_SQL, STREAM_COLS,
                                 TRACK_COLS, USER_COLS, history_sql, latest_row_sql)
 from strata.plans.silver import entity_flow
-from strata.sources.ingest import BronzeSink, Ingestor
-from strata.sources.tables import BY_TABLE
+from strata.session import Workspace, configure
+from strata.sources.catalog import stored_table
+from strata.sources.ingest import BronzeSink, Ingestor, IngestSpec, SourceReader
+from strata.sources.tables import BY_TABLE, Entity
 from strata.sources.watermarks import WatermarkStore
-from strata.session import Workspace
 from strata.streaming import silver as S
 
+# Commit times at which successive sessions see the source; the last two see all of it.
+RUN_CUTS = ("2025-07-01 00:00:00", "2025-12-01 00:00:00", None, None)
+
+
+@dataclass
+class Warehouse:
+    """Everything the layers store in a workspace: bronze loads, watermarks, silver, gold and KPI tables.
+
+    Opening the same workspace again continues it, also in a session that knows
+    nothing of earlier runs: tables its catalog lacks are found by their folders.
+    """
+
+    ws: Workspace
+
+    def __post_init__(self) -> None:
+        self.bronze = BronzeSink(self.ws.spark, self.ws.path("bronze"))
+        self.watermarks = WatermarkStore(self.ws.spark, self.ws.path("watermarks"))
+
+    def flow(self, entity: Entity) -> S.SilverFlow:
+        return entity_flow(self.ws, entity, S.FileSource(self.bronze.table_folder(entity.table)))
+
+    def run(self, specs: list[IngestSpec], source: SourceReader) -> dict[str, DataFrame]:
+        """Ingest what is new in the source, then bring silver, gold and the KPIs up to date; returns gold."""
+        Ingestor(source, self.bronze, self.watermarks).ingest_all(specs)
+        flows = {e: self.flow(e) for e in (BY_TABLE[s.table_name] for s in specs)}
+        S.run_all(self.ws.spark, [f for e, f in flows.items() if self.bronze.loads(e.table)])
+        return run_gold_layer(self.ws, {e: f.table for e, f in flows.items()})
+
+    def kpis(self, name: str) -> DataFrame:
+        """A KPI table as the last run stored it."""
+        return stored_table(self.ws, "gold", name)
+
+
+def initial_specs(spark: SparkSession, sf_dir: str) -> list[IngestSpec]:
+    """The folder's ingest specs without backfill bounds."""
+    return [replace(s, from_date="") for s in specs_of(spark, sf_dir)]
+
 
 def medallion_end_to_end(spark: SparkSession, sf_dir: str,
                          cuts: tuple[str | None, ...] = (INITIAL_LOAD_CUT, None)) -> DataFrame:
@@ -34,18 +73,13 @@ def medallion_end_to_end(spark: SparkSession, sf_dir: str,
     it). Specs are used without backfill bounds and start with no stored
     watermarks, so the first load lands everything it sees.
     """
-    ws = Workspace.create(spark, "medallion_end_to_end")
-    specs = [replace(s, from_date="") for s in specs_of(spark, sf_dir)]
-    bronze = BronzeSink(spark, ws.path("bronze"))
-    store = WatermarkStore(spark, ws.path("watermarks"))
+    warehouse = Warehouse(Workspace.create(spark, "medallion_end_to_end"))
+    specs, bronze = initial_specs(spark, sf_dir), warehouse.bronze
     entities = [BY_TABLE[s.table_name] for s in specs]
-    flows = {e: entity_flow(ws, e, S.FileSource(bronze.table_folder(e.table))) for e in entities}
+    flows = {e: warehouse.flow(e) for e in entities}
     tables: dict[str, DataFrame] = {}
     for cut in cuts:
-        Ingestor(source_reader(spark, sf_dir, cut), bronze, store).ingest_all(specs)
-        runnable = [f for e, f in flows.items() if bronze.loads(e.table)]
-        S.run_all(spark, runnable)
-        tables = run_gold_layer(ws, {e: f.table for e, f in flows.items()})
+        tables = warehouse.run(specs, source_reader(spark, sf_dir, cut))
     counts = []
     for e in entities:
         landed = bronze.read(e.table, e.schema) if bronze.loads(e.table) else None
@@ -61,6 +95,20 @@ def medallion_end_to_end(spark: SparkSession, sf_dir: str,
     return union_all(frames)
 
 
+def warehouse_across_runs(spark: SparkSession, sf_dir: str,
+                          cuts: tuple[str | None, ...] = RUN_CUTS) -> DataFrame:
+    """Run one stored warehouse in a new session per commit time; the weekly KPIs stored after each run."""
+    ws = Workspace.create(spark, "warehouse")
+    for number, cut in enumerate(cuts, 1):
+        session = spark.newSession()
+        configure(session)
+        warehouse = Warehouse(Workspace(session, ws.root, ws.run_id))
+        warehouse.run(initial_specs(session, sf_dir), source_reader(session, sf_dir, cut))
+        (warehouse.kpis("user_weekly_kpis").select(F.lit(number).alias("run"), "*")
+         .write.mode("append").parquet(ws.path("reports", "weekly_kpis")))
+    return spark.read.parquet(ws.path("reports", "weekly_kpis"))
+
+
 def _landed_sql(table: str, cdc: str, cut: str, has_commit: bool) -> str:
     first = f"SELECT * FROM {table}" + (f" WHERE loaded_at <= TIMESTAMP '{cut}'" if has_commit else "")
     return (f"(SELECT * FROM ({first}) UNION ALL SELECT * FROM {table} "
@@ -99,3 +147,20 @@ UNION ALL SELECT 'gold', 'date', count(*) FROM ({history_sql(
 UNION ALL SELECT 'gold', 'stream', count(*) FROM ({latest_row_sql(
     f"SELECT * FROM {_F}", STREAM_COLS, ["stream_id"], "stream_timestamp")})
 """
+
+
+def _after_runs_sql(runs: int) -> str:
+    """Weekly KPIs over what the first ``runs`` runs landed."""
+    steps = []
+    for table, cdc in (("dim_user", "updated_at"), ("fact_stream", "stream_timestamp")):
+        for run, cut in enumerate(RUN_CUTS[:runs], 1):
+            seen = f"SELECT * FROM main.{table}" + (f" WHERE loaded_at <= TIMESTAMP '{cut}'" if cut else "")
+            new = f"(SELECT max({cdc}) FROM {table}_{run - 1})"
+            steps.append(f"{table}_{run} AS ({seen})" if run == 1 else
+                         f"{table}_{run} AS (SELECT * FROM {table}_{run - 1} UNION ALL "
+                         f"SELECT * FROM ({seen}) WHERE {new} IS NULL OR {cdc} > {new})")
+        steps.append(f"{table} AS (SELECT * FROM {table}_{runs})")
+    return f"SELECT {runs} AS run, * FROM (WITH {', '.join(steps)} SELECT * FROM ({USER_WEEKLY_KPIS_SQL}))"
+
+
+WAREHOUSE_ACROSS_RUNS_SQL = " UNION ALL ".join(_after_runs_sql(n) for n in range(1, len(RUN_CUTS) + 1))

@@ -8,15 +8,21 @@ and each batch looks only into those of its own keys. Runs use ``availableNow``:
 stop, so a scheduled run resumes exactly where the previous one ended and a
 rerun with no new files appends nothing.
 
+A flow that rescues has a fixed schema. It streams the names of new files and reads
+those of each file schema together, so loads whose columns or types have drifted
+land in the same table, and what doesn't fit is kept as text beside the row.
+
 Every flow has its own checkpoint and its own schema location; sharing one
 would let a table pick up another table's columns.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +30,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.sources import fs
-from strata.sources.schemas import RESCUE_COL, SchemaStore, evolve
+from strata.sources.schemas import RESCUE_COL, SchemaStore, evolve, rescue_cast
 from strata.streaming.buckets import BucketedTable
 
 # The file source skips files this much older than the newest it has seen; a table's
 # files may be of any age, so the limit lies beyond any retention.
 MAX_FILE_AGE = "36500d"
+# Names of new files that one batch of a rescuing flow handles.
+RESCUED_FILES = 10_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -65,6 +73,7 @@ class SilverFlow:
     transform: Transform = lambda df: df
     dedup_keys: Sequence[str] | None = None
     schema: T.StructType | None = None   # fixed schema; None means evolve
+    rescue: bool = False             # keep values that don't fit the fixed schema
     options: dict = field(default_factory=dict)
     _keys: BucketedTable | None = None
 
@@ -133,8 +142,54 @@ def append_unknown(spark: SparkSession, flow: SilverFlow, batch: DataFrame, batc
     known.replace(new if stored is None else stored.unionByName(new), touched, batch_id)
 
 
+def append_rescued(spark: SparkSession, flow: SilverFlow, files: DataFrame, batch_id: int) -> None:
+    """Append the rows of newly landed files, cast to the flow's schema with misfits in ``_rescued_data``.
+
+    A load's files were written together and agree, so one footer per folder
+    tells its schema. All rows appear with one rename; a replay adds nothing.
+    """
+    landed = f"{flow.table_path}/batch_{batch_id:010d}"
+    if fs.exists(spark, landed):
+        return
+    folders: dict[str, list[str]] = {}
+    for row in files.select("path").toLocalIterator():
+        folders.setdefault(row["path"].rsplit("/", 1)[0], []).append(row["path"])
+    alike: dict[str, list[str]] = {}
+    for paths in folders.values():
+        alike.setdefault(spark.read.parquet(paths[0]).schema.json(), []).extend(paths)
+    frames = [rescue_cast(spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(*paths), flow.schema)
+              for schema, paths in alike.items()]
+    if frames:
+        staged = f"{flow.table_path}_staged/{uuid.uuid4().hex}"
+        flow.transform(reduce(DataFrame.unionByName, frames)).write.parquet(staged)
+        fs.rename(spark, staged, landed)
+
+
+def _create_table(spark: SparkSession, flow: SilverFlow, schema: T.StructType) -> None:
+    """A table over all folders that batches add to its path."""
+    fs.mkdirs(spark, flow.table_path)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {flow.table} ({columns}) USING parquet "
+              f"OPTIONS (recursiveFileLookup 'true') LOCATION '{flow.table_path}'")
+
+
+def _start_rescuing(spark: SparkSession, flow: SilverFlow) -> StreamingQuery:
+    empty = spark.createDataFrame([], flow.schema)
+    _create_table(spark, flow, flow.transform(rescue_cast(empty, flow.schema)).schema)
+    names = (spark.readStream.format("binaryFile")
+             .schema("path string, modificationTime timestamp, length bigint, content binary")
+             .option("recursiveFileLookup", "true")
+             .option("maxFileAge", MAX_FILE_AGE).option("maxFilesPerTrigger", str(RESCUED_FILES))
+             .option("pathGlobFilter", flow.source.glob or "*.parquet"))
+    return (names.load(flow.source.folder).select("path").writeStream
+            .foreachBatch(lambda files, number: append_rescued(spark, flow, files, number))
+            .option("checkpointLocation", flow.checkpoint).trigger(availableNow=True).start())
+
+
 def start(spark: SparkSession, flow: SilverFlow) -> StreamingQuery:
     """Start one run of a flow: drain all pending files, then stop."""
+    if flow.rescue:
+        return _start_rescuing(spark, flow)
     schema = resolve_schema(spark, flow)
     out = flow.transform(drop_rescue(flow.source.stream(spark, schema)))
     _add_new_columns(spark, flow.table, out.schema)
@@ -142,10 +197,7 @@ def start(spark: SparkSession, flow: SilverFlow) -> StreamingQuery:
               .trigger(availableNow=True)
               .queryName(f"{flow.name}_{abs(hash(flow.checkpoint)) % 10**8}"))
     if flow.dedup_keys:
-        fs.mkdirs(spark, flow.table_path)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in out.schema)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {flow.table} ({columns}) USING parquet "
-                  f"OPTIONS (recursiveFileLookup 'true') LOCATION '{flow.table_path}'")
+        _create_table(spark, flow, out.schema)
         return writer.foreachBatch(lambda batch, number: append_unknown(spark, flow, batch, number)).start()
     return writer.format("parquet").option("path", flow.table_path).outputMode("append").toTable(flow.table)
 

@@ -139,3 +139,22 @@ def test_greatest_row_of_a_pair_stays(spark, tmp_path):
     S.run(spark, flow)
     got = [tuple(r) for r in spark.read.table(flow.table).collect()]
     assert sorted(map(repr, got)) == sorted(map(repr, [(1, 1, "b"), (None, None, "y"), (1, None, "n"), (2, 1, "m")]))
+
+
+def test_drifting_loads_are_rescued_once(spark, tmp_path):
+    ws = Workspace.create(spark, "rescue")
+    schema = spark.range(0).selectExpr("id", "CAST(id AS INT) AS n").schema
+    flow = S.SilverFlow("rescue", FileSource(str(tmp_path / "in")), ws.table("silver", "rescue"),
+                        ws.path("silver", "rescue"), ws.path("cp"), "", schema=schema, rescue=True)
+    (tmp_path / "in").mkdir()
+    S.run(spark, flow)
+    assert spark.read.table(flow.table).count() == 0
+    loads = [["id", "CAST(id AS INT) AS n"], ["id", "IF(id = 1, 'x', '7') AS n", "'new' AS more"], ["CAST(id AS STRING) AS id"]]
+    for number, columns in enumerate(loads):
+        spark.range(1, 3).selectExpr(*columns).write.parquet(str(tmp_path / "in" / f"load{number}"))
+        if number != 1:
+            S.run(spark, flow)
+    S.append_rescued(spark, flow, spark.createDataFrame([], "path string"), 0)
+    assert sorted(map(repr, map(tuple, spark.read.table(flow.table).collect()))) == sorted(map(repr, [
+        (1, 1, None), (2, 2, None), (1, None, '{"n":"x","more":"new"}'), (2, 7, '{"more":"new"}'),
+        (1, None, None), (2, None, None)]))
