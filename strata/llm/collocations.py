@@ -11,9 +11,9 @@ of the bitmap over the whole corpus by its words.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +32,13 @@ SHARDS = 2
 TOP = 2000
 
 # Buckets of the phrase bitmap; Spark's bitmap functions hold 32,768 of them in a row.
-BITMAP_BITS = 1 << 28
+BITMAP_BITS = 1 << 27
 ROW_BITS = 1 << 15
 CACHE_WORDS = 1_000_000
 CHUNK_BYTES = 1 << 22
+# Phrases that a task counts before it hands their counts on.
+HELD_PHRASES = 400_000
+HELD_HASHES = 1 << 22
 
 # Ends a piece of text. It stands between pieces as a word of its own.
 BREAK = b"."
@@ -107,18 +110,26 @@ def _mine(texts: DataFrame, length: int, frequent: list, min_count: int, shards:
     """Bitmap of the phrases of ``length`` words that are frequent in a shard."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
+    def count(shard: int, hashes: list[np.ndarray]) -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(hashes), return_counts=True)
+        return pa.record_batch([pa.array(np.full(len(found), shard, np.int32)), pa.array(found.view(np.int64)),
+                                pa.array(counts.astype(np.int32))], names=["shard", "phrase", "n"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordHashes()
+        known, held, size, shard = _WordHashes(), [], 0, 0
         for batch in batches:
-            shard = batch.column("shard")[0].as_py() if len(batch) else 0
+            shard = batch.column("shard")[0].as_py() if len(batch) else shard
             for lang, chunk in _chunks(batch):
                 words = list_words(chunk)
                 words = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
                 hashes = _possible(words, lang, length, shared.value)
-                found, counts = np.unique(hashes[hashes != 0], return_counts=True)
-                yield pa.record_batch([pa.array(np.full(len(found), shard, np.int32)),
-                                       pa.array(found.view(np.int64)), pa.array(counts.astype(np.int32))],
-                                      names=["shard", "phrase", "n"])
+                held.append(hashes[hashes != 0])
+                size += len(held[-1])
+                if size >= HELD_HASHES:
+                    yield count(shard, held)
+                    held, size = [], 0
+        if held:
+            yield count(shard, held)
 
     bit = F.col("phrase").bitwiseAND(F.lit(BITMAP_BITS - 1)) + 1
     rows = (texts.withColumn("shard", F.spark_partition_id() % shards)
@@ -147,24 +158,32 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         frequent.append(_mine(texts, length, frequent, min_count, shards))
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
+    def pack(held: dict[tuple[str, int], Counter]) -> pa.RecordBatch:
+        sizes = [len(counts) for counts in held.values()]
+        langs, lengths = (np.repeat(np.array(names, object), sizes) for names in zip(*held))
+        phrases = pa.array(chain.from_iterable(held.values()), pa.binary())
+        counts = pa.array(chain.from_iterable(c.values() for c in held.values()), pa.int64())
+        return pa.record_batch([pa.array(langs, pa.string()), phrases.cast(pa.string()), pa.array(lengths, pa.int32()),
+                                counts], names=["lang", "phrase", "words", "n"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _WordHashes()
+        known, held = _WordHashes(), defaultdict(Counter)
         for batch in batches:
             for lang, chunk in _chunks(batch):
                 words = list_words(chunk)
                 hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
                 seed = xxhash.xxh64_intdigest(lang.encode())
-                singles = Counter(words)
-                singles.pop(BREAK, None)
-                found = [(b"", 0, singles.total()), *((word, 1, n) for word, n in singles.items())]
+                held[lang, 0][b""] += int(np.count_nonzero(hashes))
+                held[lang, 1].update(compress(words, hashes != 0))
                 for length, bitmap in enumerate(shared.value, 2):
                     chosen = _has(bitmap, phrase_hashes(hashes, length, seed))
-                    counted = Counter(compress(zip(*(words[i:] for i in range(length))), chosen))
-                    found += ((b" ".join(phrase), length, n) for phrase, n in counted.items())
-                phrases, lengths, counts = zip(*found)
-                yield pa.record_batch([pa.array([lang] * len(found)), pa.array(phrases, pa.binary()).cast(pa.string()),
-                                       pa.array(lengths, pa.int32()), pa.array(counts, pa.int64())],
-                                      names=["lang", "phrase", "words", "n"])
+                    held[lang, length].update(
+                        map(b" ".join, compress(zip(*(words[i:] for i in range(length))), chosen)))
+                if sum(map(len, held.values())) >= HELD_PHRASES:
+                    yield pack(held)
+                    held = defaultdict(Counter)
+        if held:
+            yield pack(held)
 
     return (texts.mapInArrow(scan, "lang string, phrase string, words int, n long")
             .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
