@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.quality import union_all
+from strata.operators.reconcile import missing_rows
 from strata.sources.catalog import create_typed_table, insert_rows
 from strata.sources.ingest import (BronzeSink, IngestSpec, Ingestor, extract,
                                    high_water_mark, read_specs, results_frame)
 from strata.sources.jdbc import READ_PARTITIONS, database_source, read_with_bound, write_table
-from strata.sources.tables import (BY_TABLE, INGEST_SPEC_SCHEMA, TRACK, USER,
-                                   WATERMARK_SCHEMA, as_of, conform, read_entity,
+from strata.sources.tables import (BY_TABLE, INGEST_SPEC_SCHEMA, STREAM, TRACK, USER,
+                                   WATERMARK_SCHEMA, Entity, as_of, conform, read_entity,
                                    read_table)
 from strata.sources.watermarks import WatermarkStore, format_cdc, parse_cdc
 from strata.session import Workspace
@@ -30,6 +31,8 @@ INITIAL_LOAD_CUT = "2025-10-01 00:00:00"
 # Daily run schedule for the multi-run play ingest: every midnight in range.
 PLAY_RUNS_FIRST = dt.datetime(2025, 12, 2)
 PLAY_RUNS_LAST = dt.datetime(2026, 2, 21)
+# Commit time up to which plays were landed before the daily schedule began.
+FIRST_PLAY_LOAD = "2025-12-01 00:00:00"
 
 # Type of the play change column, for parsing stored play watermarks.
 _TIMESTAMP = TRACK.schema["updated_at"].dataType
@@ -208,12 +211,9 @@ def run_schedule(first: dt.datetime, last: dt.datetime,
     return out
 
 
-def multi_run_incremental_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily play ingest over a run schedule, each run continuing from the last watermark."""
-    ws = Workspace.create(spark, "multi_run_incremental_ingest")
-    store = WatermarkStore(spark, ws.path("watermarks"))
+def run_play_schedule(spark: SparkSession, sf_dir: str, bronze: BronzeSink, store: WatermarkStore) -> list[tuple]:
+    """Ingest plays at every time of the daily schedule; (time, rows, watermark) per run."""
     store.initialize(watermarks_of(spark, sf_dir).where(F.col("table_name") == "fact_stream"))
-    bronze = BronzeSink(spark, ws.path("bronze"))
     spec = IngestSpec("src", "fact_stream", "stream_timestamp", "")
     rows = []
     for cut in run_schedule(PLAY_RUNS_FIRST, PLAY_RUNS_LAST):
@@ -222,10 +222,42 @@ def multi_run_incremental_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
         result = ingestor.ingest(spec)
         rows.append((cut, result.rows_copied, parse_cdc(result.new_watermark,
                                                          _TIMESTAMP)))
+    return rows
+
+
+def multi_run_incremental_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily play ingest over a run schedule, each run continuing from the last watermark."""
+    ws = Workspace.create(spark, "multi_run_incremental_ingest")
+    store = WatermarkStore(spark, ws.path("watermarks"))
+    rows = run_play_schedule(spark, sf_dir, BronzeSink(spark, ws.path("bronze")), store)
     return spark.createDataFrame(
         rows, "run_cut timestamp_ntz, rows_copied bigint, watermark_after timestamp_ntz")
 
 
+def land_missing(source: DataFrame, entity: Entity, bronze: BronzeSink, store: WatermarkStore) -> DataFrame:
+    """Land the source rows that bronze lacks as one load, and read it.
+
+    The watermark rises if a landed row is past it, so that the next run doesn't
+    extract that row again; it never falls.
+    """
+    spark = source.sparkSession
+    held = bronze.read(entity.table, entity.schema) if bronze.loads(entity.table) else source.where(F.lit(False))
+    path, _, latest = bronze.land(missing_rows(source, held, entity.commit_col), entity.table, entity.sequence)
+    if latest is not None:
+        store.write(entity.table, format_cdc(latest))
+    return spark.read.schema(entity.schema).parquet(path) if path else spark.createDataFrame([], entity.schema)
+
+
+def recover_missed_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """After an initial load and weeks of daily extracts, land the plays that these have missed."""
+    ws = Workspace.create(spark, "recover_missed_plays")
+    store, bronze = WatermarkStore(spark, ws.path("watermarks")), BronzeSink(spark, ws.path("bronze"))
+    plays = source_reader(spark, sf_dir)(STREAM.table)
+    bronze.land(as_of(plays, FIRST_PLAY_LOAD), STREAM.table)
+    run_play_schedule(spark, sf_dir, bronze, store)
+    return land_missing(plays, STREAM, bronze, store)
+
+
 def rows_missed_by_watermark(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per table, late rows a strict-greater extract never sees: committed after the
     watermark passed their change value."""
@@ -250,6 +282,19 @@ def rows_missed_by_watermark(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out
 
 
+# Runs of the daily schedule, each landing what is past the greatest value landed before it.
+RECOVER_MISSED_PLAYS_SQL = f"""
+WITH RECURSIVE runs AS (
+  SELECT TIMESTAMP '{PLAY_RUNS_FIRST}' AS cut,
+         (SELECT CAST(cdc AS TIMESTAMP) FROM watermarks WHERE table_name = 'fact_stream') AS bound
+  UNION ALL
+  SELECT cut + INTERVAL 1 DAY, greatest(bound, (SELECT max(stream_timestamp) FROM fact_stream f WHERE f.loaded_at <= runs.cut))
+  FROM runs WHERE cut < TIMESTAMP '{PLAY_RUNS_LAST}')
+SELECT * FROM fact_stream f
+WHERE loaded_at > TIMESTAMP '{FIRST_PLAY_LOAD}'
+  AND NOT EXISTS (SELECT 1 FROM runs WHERE f.loaded_at <= cut AND f.stream_timestamp > bound)
+"""
+
 INCREMENTAL_EXTRACT_SQL = """
 SELECT * FROM dim_user
 WHERE updated_at > (SELECT CAST(cdc AS TIMESTAMP) FROM watermarks WHERE table_name = 'dim_user')

@@ -11,9 +11,14 @@ from strata.operators import scd
 from strata.operators.analytics import changes_per_month
 from strata.plans.model import (ARTIST_COLS, CURRENT_TRACKS_SQL, GOLD_DIM_ARTIST_SQL, GOLD_DIM_USER_SQL,
                                 GOLD_FACT_STREAM_SQL, SourceModel)
+from strata.plans.silver import table_source
 from strata.session import Workspace
 from strata.sources.catalog import replace_table
-from strata.sources.tables import ARTIST, STREAM
+from strata.sources.tables import ARTIST, STREAM, USER
+from strata.streaming import sessions
+from strata.streaming.buckets import BUCKETS, BucketedTable
+from strata.streaming.gold import CdcTarget
+from strata.streaming.sessions import SessionState
 
 
 def play_time_subscription_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -49,6 +54,37 @@ def artist_genre_changes_per_month(spark: SparkSession, sf_dir: str) -> DataFram
 
 _PLAYS = f"WITH plays AS ({GOLD_FACT_STREAM_SQL})"
 
+
+def session_state(ws: Workspace, buckets: int = BUCKETS) -> SessionState:
+    """The stored tables of listening sessions in a workspace."""
+    def table(name: str) -> BucketedTable:
+        return BucketedTable(ws.spark, ws.table("gold", name), ws.path("gold", name), [USER.key], buckets)
+
+    plays = CdcTarget("session_plays", "", ws.table("gold", "session_plays"), ws.path("gold", "session_plays"), "",
+                      [STREAM.key], STREAM.sequence, scd_type=1, buckets=buckets)
+    return SessionState(plays, table("plays_by_listener"), table("listening_sessions"))
+
+
+def listening_sessions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each listener's plays grouped into sessions, with breaks of over 30 minutes between them."""
+    ws = Workspace.create(spark, "listening_sessions")
+    state = session_state(ws)
+    sessions.start(spark, table_source(sf_dir, STREAM).stream(spark, STREAM.schema), ws.path("checkpoints", "sessions"),
+                   state).awaitTermination()
+    return state.sessions.read_rows()
+
+
+LISTENING_SESSIONS_SQL = f"""
+WITH p AS (SELECT * FROM ({GOLD_FACT_STREAM_SQL}) WHERE user_id IS NOT NULL),
+o AS (SELECT *, CASE WHEN stream_timestamp <= lag(stream_timestamp) OVER w + INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS opens
+      FROM p WINDOW w AS (PARTITION BY user_id ORDER BY stream_timestamp)),
+s AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY stream_timestamp RANGE UNBOUNDED PRECEDING) AS session FROM o)
+SELECT user_id, min(stream_timestamp) AS session_start, max(stream_timestamp) AS session_end, count(*) AS plays,
+       count(DISTINCT track_id) AS distinct_tracks, CAST(sum(listen_duration) AS BIGINT) AS listen_duration
+FROM s GROUP BY user_id, session
+"""
+
+
 PLAY_TIME_SUBSCRIPTION_KPIS_SQL = _PLAYS + f", users AS ({GOLD_DIM_USER_SQL}) " + """
 SELECT CAST(year(stream_timestamp) AS INT) AS year, CAST(week(stream_timestamp) AS INT) AS week,
        u.subscription_type, count(DISTINCT p.user_id) AS weekly_active_users, count(*) AS total_streams,

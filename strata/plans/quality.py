@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.columns import upper_full, yyyymmdd
+from strata.functions.columns import email_is_valid, upper_full, yyyymmdd
 from strata.operators import quality as Q
 from strata.operators.joins import flag_missing
 from strata.plans.model import (ARTIST_RULES, GOLD_FACT_STREAM_SQL, USER_RULES,
                                 SourceModel)
+from strata.plans.silver import table_source
 from strata.session import Workspace
 from strata.sources.catalog import replace_table
-from strata.sources.tables import ARTIST, DATE, ENTITIES, STREAM, TRACK, USER, read_table
+from strata.sources.tables import ARTIST, DATE, ENTITIES, STREAM, TRACK, USER, Entity, read_table
+from strata.streaming.buckets import BucketedTable
+from strata.streaming.rule_log import KEYS, run_rule_log
 
 LATE_TABLES = (USER, ARTIST, TRACK, STREAM)
 
@@ -96,6 +99,46 @@ FROM {table} GROUP BY {key} HAVING {key} IS NULL OR count(*) > 1
 PRIMARY_KEY_VIOLATIONS_SQL = " UNION ALL ".join(
     _KEY_VIOLATIONS_TEMPLATE.format(table=e.table, key=e.key) for e in ENTITIES)
 
+def rules_by_table() -> dict[Entity, dict[str, Column]]:
+    """Data-quality rules whose outcome is logged for every load of a table."""
+    def filled(*columns: str) -> dict[str, Column]:
+        return {f"valid_{c}": F.col(c).isNotNull() for c in columns}
+
+    return {USER: filled("user_id") | {"valid_email": email_is_valid("email")}, ARTIST: filled("artist_id"),
+            TRACK: filled("track_id"), DATE: filled("date_key"),
+            STREAM: filled("user_id", "track_id", "stream_timestamp")}
+
+
+def log_rules(spark: SparkSession, sf_dir: str, ws: Workspace) -> DataFrame:
+    """Count the new rows of every table in the workspace's rule log, and read the log."""
+    log = BucketedTable(spark, ws.table("gold", "rule_log"), ws.path("gold", "rule_log"), KEYS, buckets=4)
+    for entity, rules in rules_by_table().items():
+        day = F.to_date(entity.commit_col) if entity.commit_col else F.lit(None).cast("date")
+        run_rule_log(spark, log, table_source(sf_dir, entity).stream(spark, entity.schema), entity.table, day, rules,
+                     ws.path("checkpoints", f"rule_log_{entity.entity}"))
+    return log.read_rows()
+
+
+def rule_counts_per_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows that pass and fail each data-quality rule, per table and day of loading."""
+    return log_rules(spark, sf_dir, Workspace.create(spark, "rule_log"))
+
+
+RULE_COUNTS_PER_LOAD_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {day} AS load_day, '{rule}' AS rule, count(*) FILTER (WHERE {passes}) AS passed_rows, "
+    f"count(*) - count(*) FILTER (WHERE {passes}) AS failed_rows FROM {table} GROUP BY 2"
+    for table, day, rule, passes in [
+        ("dim_user", "CAST(loaded_at AS DATE)", "valid_user_id", "user_id IS NOT NULL"),
+        ("dim_user", "CAST(loaded_at AS DATE)", "valid_email",
+         "regexp_full_match(CASE WHEN suffix(email, chr(10)) THEN email[1:length(email) - 1] ELSE email END, "
+         r"'[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}')"),
+        ("dim_artist", "CAST(loaded_at AS DATE)", "valid_artist_id", "artist_id IS NOT NULL"),
+        ("dim_track", "CAST(loaded_at AS DATE)", "valid_track_id", "track_id IS NOT NULL"),
+        ("dim_date", "CAST(NULL AS DATE)", "valid_date_key", "date_key IS NOT NULL"),
+        ("fact_stream", "CAST(loaded_at AS DATE)", "valid_user_id", "user_id IS NOT NULL"),
+        ("fact_stream", "CAST(loaded_at AS DATE)", "valid_track_id", "track_id IS NOT NULL"),
+        ("fact_stream", "CAST(loaded_at AS DATE)", "valid_stream_timestamp", "stream_timestamp IS NOT NULL")])
+
 EMAIL_VALIDITY_SQL = r"""
 SELECT email,
        coalesce(regexp_full_match(

@@ -134,6 +134,37 @@ def apply_batch(spark: SparkSession, target: CdcTarget, batch: DataFrame, batch_
     store.replace(merge(target, store.read_stored(touched), changes), touched, batch_id)
 
 
+@dataclass
+class Upsert:
+    """A type 1 batch whose result is written but not yet shown.
+
+    ``new`` and ``old`` are the batch's keys as they are after and before it.
+    """
+
+    store: BucketedTable
+    new: DataFrame
+    old: DataFrame
+    _staged: str
+    _rows: DataFrame
+    _touched: list[int]
+
+    def publish(self, batch_id: int) -> None:
+        self.store.publish(self._staged, self._rows.schema, self._touched, batch_id)
+
+
+def stage_upsert(spark: SparkSession, target: CdcTarget, batch: DataFrame) -> Upsert:
+    """Reduce a batch and the stored rows of its buckets to the latest row per key."""
+    store, keys = target.store(spark), list(target.keys)
+    changes = valid_changes(target, batch)
+    touched = store.touched(changes)
+    previous = store.read_stored(touched)
+    rows = merge(target, previous, changes)
+    staged = store.stage(rows)
+    changed = changes.select(*keys).distinct()
+    old = rows.where(F.lit(False)) if previous is None else previous.join(changed, keys, "left_semi")
+    return Upsert(store, store.read_staged(staged, rows.schema).join(changed, keys, "left_semi"), old, staged, rows, touched)
+
+
 def start_target(spark: SparkSession, target: CdcTarget) -> StreamingQuery:
     spark.catalog.refreshTable(_bare(target.staging_table))
     changes = spark.readStream.table(target.staging_table)

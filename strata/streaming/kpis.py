@@ -28,7 +28,7 @@ from strata.functions.columns import calendar_year, week_of_year
 from strata.operators import scd
 from strata.sources import fs
 from strata.streaming.buckets import BucketedTable
-from strata.streaming.gold import CdcTarget, apply_batch, merge, valid_changes
+from strata.streaming.gold import CdcTarget, apply_batch, stage_upsert
 
 CELL = ["user_id", "year", "week"]
 
@@ -47,12 +47,9 @@ def cells_of(tagged: DataFrame) -> DataFrame:
                  F.count("listen_duration").alias("listened")))
 
 
-def add_cells(*parts: DataFrame) -> DataFrame:
+def add_cells(cells: DataFrame) -> DataFrame:
     """Cells summed up; those left without plays go."""
-    rows = parts[0]
-    for part in parts[1:]:
-        rows = rows.unionByName(part)
-    return (rows.groupBy(*CELL).agg(*(F.sum(c).alias(c) for c in ("plays", "listen", "listened")))
+    return (cells.groupBy(*CELL).agg(*(F.sum(c).alias(c) for c in ("plays", "listen", "listened")))
             .where("plays > 0").withColumn("listen", F.expr("CASE WHEN listened > 0 THEN listen END")))
 
 
@@ -91,22 +88,15 @@ def apply_plays(spark: SparkSession, state: WeeklyKpiState, batch: DataFrame,
     fact, cells = state.plays.store(spark), state.cells
     if batch_id <= fact.last_batch():
         return
-    changes = valid_changes(state.plays, batch)
-    touched = fact.touched(changes)
-    previous = fact.read_stored(touched)
-    plays = merge(state.plays, previous, changes)
-    staged = fact.stage(plays)
+    upsert = stage_upsert(spark, state.plays, batch)
     if batch_id > cells.last_batch():
-        ids = changes.select(*state.plays.keys).distinct()
-        moved = [cells_of(with_cell(fact.read_staged(staged, plays.schema).join(ids, state.plays.keys, "left_semi")))]
-        if previous is not None:
-            gone = cells_of(with_cell(previous.join(ids, state.plays.keys, "left_semi")))
-            moved.append(gone.select(*CELL, *((-F.col(c)).alias(c) for c in ("plays", "listen", "listened"))))
-        of_users = cells.touched(moved[0] if previous is None else moved[0].unionByName(moved[1]))
+        gone = cells_of(with_cell(upsert.old)).select(*CELL, *((-F.col(c)).alias(c) for c in ("plays", "listen", "listened")))
+        moved = cells_of(with_cell(upsert.new)).unionByName(gone)
+        of_users = cells.touched(moved)
         stored = cells.read_stored(of_users)
-        cells.replace(add_cells(*moved, *([] if stored is None else [stored])), of_users, batch_id)
+        cells.replace(add_cells(moved if stored is None else moved.unionByName(stored)), of_users, batch_id)
     refresh_kpi_table(spark, state)
-    fact.publish(staged, plays.schema, touched, batch_id)
+    upsert.publish(batch_id)
 
 
 def apply_users(spark: SparkSession, state: WeeklyKpiState, batch: DataFrame,
