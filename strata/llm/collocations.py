@@ -70,7 +70,8 @@ def phrase_hashes(words: np.ndarray, length: int, seed: int) -> np.ndarray:
         whole &= part != 0
         total = (total ^ part) * np.uint64(0x9E3779B97F4A7C15)
         total ^= total >> np.uint64(29)
-    return np.where(whole, total | np.uint64(1 << 62), 0)
+    # Of the hash, 40 bits are enough to tell phrases apart and little to shuffle.
+    return np.where(whole, total >> np.uint64(24) | np.uint64(1 << 39), 0)
 
 
 def _has(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -159,10 +160,12 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def pack(held: dict[tuple[str, int], Counter]) -> pa.RecordBatch:
-        sizes = [len(counts) for counts in held.values()]
+        # Neighbours in order share their beginnings, which shuffles in less space.
+        ordered = {key: sorted(counts) for key, counts in held.items()}
+        sizes = [len(phrases) for phrases in ordered.values()]
         langs, lengths = (np.repeat(np.array(names, object), sizes) for names in zip(*held))
-        phrases = pa.array(chain.from_iterable(held.values()), pa.binary())
-        counts = pa.array(chain.from_iterable(c.values() for c in held.values()), pa.int64())
+        phrases = pa.array(chain.from_iterable(ordered.values()), pa.binary())
+        counts = pa.array(chain.from_iterable(map(held[key].__getitem__, p) for key, p in ordered.items()), pa.int64())
         return pa.record_batch([pa.array(langs, pa.string()), phrases.cast(pa.string()), pa.array(lengths, pa.int32()),
                                 counts], names=["lang", "phrase", "words", "n"])
 
