@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -51,3 +52,23 @@ def test_repeats_equal_a_plain_count(spark, monkeypatch, most):
            for r in repeats.find_repeats(docs, length=LENGTH).collect()]
     assert sorted(got, key=repr) == sorted(((i, *w) for (i, _, _), w in zip(rows, want)), key=repr)
     assert repeats.find_repeats(docs.where("false"), length=LENGTH).count() == 0
+
+
+def test_registered_lengths_on_planted_passages(spark, tmp_path):
+    """Passages of 400 bytes and more, made up and planted in several texts or twice in one."""
+    rng = random.Random(9)
+
+    def words(n):
+        return " ".join("".join(rng.choices("abcdefghiklmnoprstué", k=rng.randrange(2, 9))) for _ in range(n))
+
+    passages = [words(90) for _ in range(3)]
+    texts = [f"{words(40)} {passages[i % 3]} {words(60)}" for i in range(12)] + [words(150) for _ in range(12)]
+    texts += [f"{passages[0]} {words(5)} {passages[0]}", None, "", passages[1].encode()[:399].decode(errors="ignore"), texts[0]]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    want = {}
+    for i, (size, gone, kept) in enumerate(plain([(t or "").encode() for t in texts], 400)):
+        want[i] = (size, gone, sha256(kept).hexdigest())
+    got = repeats.repeated_passages(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in got} == want
+    assert {r.doc_id: r.n_spans for r in got} == {i: int(w[1] > 0) + (i == 24) for i, w in want.items()}
+    assert all(want[i][1] >= 400 for i in range(12)) and not any(want[i][1] for i in range(12, 24))
