@@ -113,11 +113,13 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = find_exact_duplicates(
         docs.withColumn("text_key", F.sha2(F.coalesce(text_col, F.lit("")), 256)), id_col, text_col,
         carry=("text_key",)).where("kept").select(F.col(id_col).alias("decided_id"), "text_key")
+    # Longer than every column name of the table, so that it is none of them.
+    digest = "digest".ljust(1 + max(map(len, docs.columns)), "_")
     return rest.unionByName(
-        repeated.withColumn("stay_key", F.sha2(F.coalesce(text_col, F.lit("")), 256))
-        .dropDuplicates([id_col, "stay_key"]).alias("d")
+        repeated.withColumn(digest, F.sha2(F.coalesce(text_col, F.lit("")), 256))
+        .dropDuplicates([id_col, digest]).alias("d")
         .join(texts.alias("t"), F.col(f"d.{id_col}").eqNullSafe(F.col("t.decided_id"))
-              & (F.col("d.stay_key") == F.col("t.text_key")), "left_semi").drop("stay_key"))
+              & (F.col(f"d.{digest}") == F.col("t.text_key")), "left_semi").drop(digest))
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

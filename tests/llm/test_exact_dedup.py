@@ -58,6 +58,13 @@ def test_dropping_duplicates_leaves_one_row_per_text(documents):
     assert sorted(rows) == sorted((max(i for i in g if i is not None), t) for t, g in groups.items())
 
 
+def test_other_columns_may_have_any_name(spark):
+    docs = spark.createDataFrame([(1, "a", 1, "x", 0), (1, "b", 2, "x", 0), (2, "b", 3, "x", 0)],
+                                 "doc_id long, text string, stay_key int, text_key string, digest int")
+    left = exact_dedup.drop_exact_duplicates(docs)
+    assert left.columns == docs.columns and sorted(r.stay_key for r in left.collect()) == [1, 3]
+
+
 def test_empty_table(documents):
     assert exact_dedup.drop_exact_duplicates(documents.where("false")).count() == 0
 
