@@ -54,7 +54,7 @@ def test_repeats_equal_a_plain_count(spark, monkeypatch, most):
     assert repeats.find_repeats(docs.where("false"), length=LENGTH).count() == 0
 
 
-def test_registered_lengths_on_planted_passages(spark, tmp_path):
+def test_planted_passages_equal_a_plain_count(spark, tmp_path):
     """Passages of 400 bytes and more, made up and planted in several texts or twice in one."""
     rng = random.Random(9)
 
