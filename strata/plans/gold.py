@@ -95,16 +95,19 @@ def maintain(ws: Workspace, entity: Entity, source: Callable[[SparkSession], Dat
 
 
 def maintain_all(ws: Workspace, sources: dict[Entity, Callable[[SparkSession], DataFrame]],
-                 clean: bool = True) -> dict[Entity, DataFrame]:
-    """``maintain`` for several entities, their streams running concurrently."""
-    spark = ws.spark
-    flows = {e: staging_flow(ws, e, src, clean) for e, src in sources.items()}
+                 clean: bool = True, homes: dict[Entity, Workspace] | None = None) -> dict[Entity, DataFrame]:
+    """``maintain`` for several entities, their streams running concurrently.
+
+    ``homes`` names the workspaces of entities whose tables lie outside ``ws``.
+    """
+    spark, homes = ws.spark, homes or {}
+    flows = {e: staging_flow(homes.get(e, ws), e, src, clean) for e, src in sources.items()}
     running = {e: G.start_staging(spark, f) for e, f in flows.items()}
     for e, q in running.items():
         q.awaitTermination()
         spark.catalog.refreshTable(flows[e].table.replace("`", ""))
         record_failures(ws, TARGET_NAMES[e], G.rule_failures(q, flows[e]))
-    targets = {e: cdc_target(ws, e, f.table) for e, f in flows.items()}
+    targets = {e: cdc_target(homes.get(e, ws), e, f.table) for e, f in flows.items()}
     for q in [G.start_target(spark, t) for t in targets.values()]:
         q.awaitTermination()
     return {e: G.finish_target(spark, t) for e, t in targets.items()}
@@ -154,12 +157,14 @@ def refresh_gold_kpis(ws: Workspace, targets: dict[Entity, DataFrame]) -> dict[s
     return refresh_kpis(ws, frames)
 
 
-def run_gold_layer(ws: Workspace, silver_tables: dict[Entity, str]) -> dict[str, DataFrame]:
-    """Stage every silver table, maintain every target, refresh the KPIs."""
-    targets = maintain_all(ws, {e: table_rows(silver_tables[e]) for e in ENTITIES}, clean=False)
-    tables = {STAGING_NAMES[e]: ws.spark.read.table(ws.table("gold", STAGING_NAMES[e]))
-              for e in ENTITIES}
-    tables.update({TARGET_NAMES[e]: targets[e] for e in ENTITIES})
+def run_gold_layer(ws: Workspace, silver_tables: dict[Entity, str],
+                   homes: dict[Entity, Workspace] | None = None) -> dict[str, DataFrame]:
+    """Stage every silver table, maintain every target, refresh the KPIs, which need users and plays."""
+    homes = homes or {}
+    targets = maintain_all(ws, {e: table_rows(t) for e, t in silver_tables.items()}, clean=False, homes=homes)
+    tables = {STAGING_NAMES[e]: ws.spark.read.table(homes.get(e, ws).table("gold", STAGING_NAMES[e]))
+              for e in silver_tables}
+    tables.update({TARGET_NAMES[e]: target for e, target in targets.items()})
     tables.update(refresh_gold_kpis(ws, targets))
     return tables
 

@@ -86,6 +86,12 @@ def list_states(spark: SparkSession, path: str) -> dict[str, str]:
     return states
 
 
+def completion_times(spark: SparkSession, path: str) -> dict[str, str]:
+    """Name of every finished write directly under ``path``, with the time at which it was finished."""
+    fs, p = _fs(spark, f"{path}/*/_SUCCESS")
+    return {s.getPath().getParent().getName(): str(s.getModificationTime()) for s in fs.globStatus(p) or []}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """A small UTF-8 file as a string."""
     fs, p = _fs(spark, path)

@@ -94,11 +94,16 @@ def run_stamp() -> str:
 
 
 class BronzeSink:
-    """Bronze layer: one folder per table, one sub-folder per load."""
+    """Bronze layer: one folder per table, one sub-folder per load.
+
+    ``retired`` lists the folders of loads that others have replaced since.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.retired: list[str] = []
+        self._landed: set[str] = set()
 
     def table_folder(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -124,8 +129,42 @@ class BronzeSink:
             return None, 0, None
         target = f"{self.table_folder(table)}/{name}"
         fs.rename(self.spark, staging, target)
+        self._landed.add(target)
         return target, rows, result.get("max_cdc")
 
+    def replace(self, df: DataFrame, table: str, load: str) -> None:
+        """Put ``df`` in the place of a load, under the load's name; it may have no rows."""
+        staging = f"{self.root}/_incoming/{load}_{uuid.uuid4().hex[:8]}"
+        df.write.option("compression", "snappy").parquet(staging)
+        target, old = f"{self.table_folder(table)}/{load}", f"{self.root}/_replaced/{load}_{uuid.uuid4().hex[:8]}"
+        fs.rename(self.spark, target, old)
+        fs.rename(self.spark, staging, target)
+        self.retired.append(old)
+        if target in self._landed:
+            self._landed.add(old)
+        self._landed.add(target)
+
+    def remove_rows(self, table: str, keys: DataFrame) -> list[str]:
+        """Rewrite the loads that hold rows with one of ``keys``, without those rows; returns their names.
+
+        Rows with a null key stay. Each load keeps its own columns.
+        """
+        on = keys.columns
+        load = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        rows = self.read(table).select(load.alias("load"), *on)
+        touched = sorted(r["load"] for r in rows.join(keys, on, "left_semi").select("load").distinct().collect())
+        for name in touched:
+            held = self.spark.read.parquet(f"{self.table_folder(table)}/{name}")
+            self.replace(held.join(keys, on, "left_anti").select(held.columns), table, name)
+        return touched
+
+    def remove_retired(self) -> list[str]:
+        """Delete replaced loads that this object landed; returns the folders of those that it didn't."""
+        for folder in self._landed.intersection(self.retired):
+            fs.remove_own_folder(self.spark, folder)
+            self.retired.remove(folder)
+        return list(self.retired)
+
     def read(self, table: str, schema=None) -> DataFrame:
         reader = self.spark.read.option("recursiveFileLookup", "true")
         if schema is not None:
@@ -135,6 +174,10 @@ class BronzeSink:
     def loads(self, table: str) -> list[str]:
         return fs.list_folders(self.spark, self.table_folder(table))
 
+    def states(self, table: str) -> dict[str, str]:
+        """Every load with the time at which it was written, which a replaced load doesn't share."""
+        return fs.completion_times(self.spark, self.table_folder(table))
+
 
 SourceReader = Callable[[str], DataFrame]
 
