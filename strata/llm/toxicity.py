@@ -140,6 +140,24 @@ def _token_weights(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     return (odds - shift - BACKGROUND_LOSS).astype(np.float32)
 
 
+def extreme_value_law(best: np.ndarray, words: np.ndarray) -> tuple[float, float]:
+    """Location and scale of the best segment's score in clean texts, by maximum likelihood.
+
+    A text of n words has n * exp((location - x) / scale) segments above x on
+    average. Texts without any segment tell only that none came up. The likelihood
+    has one peak for each scale, so that a few very short or long texts can't
+    drive the search astray.
+    """
+    words, found = np.maximum(words, 1), best > 0
+
+    def fit(scale: float) -> tuple[float, float, float]:
+        rate = (found.sum() + 0.5) / (words * np.exp(-best / scale)).sum()
+        return found.sum() * np.log(rate / scale) - best.sum() / scale, scale * np.log(rate), scale
+
+    _, location, scale = max(map(fit, np.geomspace(0.05, 5, 100)))
+    return float(location), float(scale)
+
+
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit a model on rows with a text and a 0/1 label; rows lacking either are ignored.
 
@@ -176,13 +194,8 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     if not (label == 0).any() or not (label == 1).any():
         return ToxicityModel(weights, 0.0, 1.0, 1.0, -20.0)
 
-    # Method of moments for a Gumbel law whose location follows the logarithm of the length.
     clean = label == 0
-    scale = 1.0
-    for _ in range(20):
-        rest = best[clean] - scale * np.log(np.maximum(words[clean], 1))
-        scale = max(0.05, 0.5 * scale + 0.5 * rest.std() * np.sqrt(6) / np.pi)
-    location = float((best[clean] - scale * np.log(np.maximum(words[clean], 1))).mean() - EULER_GAMMA * scale)
+    location, scale = extreme_value_law(best[clean], words[clean])
     law = ToxicityModel(weights, location, scale, 1, 0)
     surprise = np.array([law.evidence(s, n) for s, n in zip(segments, words)])
     # Logistic calibration with smoothed targets, so that separable classes keep finite slopes.
@@ -193,7 +206,7 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
         hessian = (design * (p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2)
         beta += np.clip(np.linalg.solve(hessian, design.T @ (target - p) - 1e-3 * beta), -2, 2)
-    return ToxicityModel(weights, location, float(scale), float(max(beta[0], 0)), float(beta[1]))
+    return ToxicityModel(weights, location, scale, float(max(beta[0], 0)), float(beta[1]))
 
 
 def _segments(rows: DataFrame, model: ToxicityModel, *keep: str) -> DataFrame:
