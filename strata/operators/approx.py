@@ -1,13 +1,14 @@
 """Sketch-based aggregates: bounded error for bounded memory per group.
 
-``approx_count_distinct`` is HyperLogLog++ and ``percentile_approx`` a
-Greenwald-Khanna summary; both merge partial sketches map-side, so the
+Distinct counts are HyperLogLog sketches and ``percentile_approx`` is a
+Greenwald-Khanna summary; all merge partial sketches map-side, so the
 shuffle carries one small sketch per group and task instead of the distinct
 values, and a hot group costs no more than any other.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -50,8 +51,15 @@ def approx_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
 def approx_distinct_per_key(df: DataFrame, key: str, value_col: str, out_col: str,
                             count_col: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct ``value_col`` and exact row count per ``key`` (non-null values only)."""
+    """Estimated distinct ``value_col`` and exact row count per ``key`` (non-null values only).
+
+    There may be as many keys as rows, so a key's sketch starts as a short list of
+    hashes and takes its full size only if the key has thousands of values.
+    """
+    # A sketch of 2^k registers has a relative standard deviation of 1.04 / sqrt(2^k).
+    log_registers = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    sketch = F.hll_sketch_agg(F.xxhash64(value_col), log_registers)
     return (df.where(F.col(value_col).isNotNull())
             .groupBy(key)
-            .agg(F.approx_count_distinct(value_col, rsd).alias(out_col),
+            .agg(F.hll_sketch_estimate(sketch).alias(out_col),
                  F.count(F.lit(1)).alias(count_col)))

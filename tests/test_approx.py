@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from strata.operators import approx as A
 from strata.plans import analytics as P
 from strata.plans import approx as X
 from strata.plans.model import SourceModel
@@ -53,3 +54,12 @@ def test_percentile_rank_bounds(spark, sf001):
             below = sum(1 for x in vals if x < v)
             at_or_below = sum(1 for x in vals if x <= v)
             assert below <= (q + 0.01) * n and at_or_below >= (q - 0.01) * n
+
+
+def test_sketches_of_small_groups_stay_small(spark):
+    """One task can hold the sketches of far more keys than it could at their full size."""
+    rows = spark.range(200_000).selectExpr("id % 50000 AS k", "id AS v").coalesce(1)
+    est = A.approx_distinct_per_key(rows, "k", "v", "n", "rows")
+    assert est.agg(F.min("n"), F.max("n"), F.sum("rows")).first()[:] == (4, 4, 200_000)
+    plan = est._jdf.queryExecution().executedPlan().toString()
+    assert "hllsketchagg" in plan.replace("_", "").lower()
