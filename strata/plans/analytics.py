@@ -7,6 +7,7 @@ gold table that every run replaces, and returns the stored table.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,9 +23,13 @@ KPI_TABLES = ("user_weekly_kpis", "top_tracks_per_country",
               "most_streamed_tracks_per_week", "avg_listen_duration_per_device")
 
 
-def kpi_frames(model: SourceModel) -> dict[str, DataFrame]:
-    """The four stored KPIs as lazy DataFrames over one model."""
-    plays = model.plays()
+# Columns of plays that the KPIs need.
+KPI_COLS = ["user_id", "track_id", "listen_duration", "device_type", "stream_timestamp"]
+
+
+def kpi_frames(model: SourceModel, plays: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four stored KPIs as lazy DataFrames over one model, and over its play fact if given."""
+    plays = model.plays() if plays is None else plays
     users = model.current_users()
     return {
         "user_weekly_kpis": A.user_weekly_kpis(plays, users),
@@ -39,6 +44,15 @@ def refresh_kpis(ws: Workspace, frames: dict[str, DataFrame]) -> dict[str, DataF
     return {name: replace_table(ws, "gold", name, df) for name, df in frames.items()}
 
 
+def refresh_from_source(ws: Workspace, model: SourceModel) -> dict[str, DataFrame]:
+    """Refresh every KPI table; the play fact is worked out once and kept on disk for all of them."""
+    plays = model.plays().select(KPI_COLS).persist(StorageLevel.DISK_ONLY)
+    try:
+        return refresh_kpis(ws, kpi_frames(model, plays))
+    finally:
+        plays.unpersist()
+
+
 def _stored_kpi(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     frame = kpi_frames(SourceModel(spark, sf_dir))[name]
     return replace_table(Workspace.open(spark, sf_dir), "gold", name, frame)
@@ -133,8 +147,8 @@ def refresh_stored_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     ws = Workspace.open(spark, sf_dir)
     model = SourceModel(spark, sf_dir)
-    refresh_kpis(ws, kpi_frames(model))
-    stored = refresh_kpis(ws, kpi_frames(model))
+    refresh_from_source(ws, model)
+    stored = refresh_from_source(ws, model)
     return stored["user_weekly_kpis"]
 
 

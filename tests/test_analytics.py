@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from strata.plans import analytics as P
+from strata.plans.model import SourceModel
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -28,3 +29,15 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES[:4], ids=[c[0].__name__ for c in CASES[:4]])
 def test_odd_tables(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+def test_refresh_works_out_the_plays_once(spark, sf0001, monkeypatch):
+    shared = {}
+
+    def look(ws, frames):
+        shared.update({name: "InMemoryTableScan" in f._jdf.queryExecution().executedPlan().toString()
+                       for name, f in frames.items()})
+        return frames
+    monkeypatch.setattr(P, "refresh_kpis", look)
+    P.refresh_from_source(None, SourceModel(spark, sf0001))
+    assert all(shared[name] for name in ("user_weekly_kpis", "top_tracks_per_country", "avg_listen_duration_per_device"))
