@@ -102,10 +102,15 @@ class BucketedTable:
         """Buckets that hold the keys of ``rows``."""
         return sorted(r[0] for r in rows.select(self._bucket()).distinct().collect())
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write rows that no reader sees yet; returns the name of their folder."""
+    def stage(self, rows: DataFrame, gathered: bool = False) -> str:
+        """Write rows that no reader sees yet; returns the name of their folder.
+
+        ``gathered`` rows come from an aggregation or window by the table's keys. They are
+        spread over tasks by key already and are written without another shuffle.
+        """
         folder = f"rows_{uuid.uuid4().hex}"
-        (rows.withColumn(BUCKET_COL, self._bucket()).hint("rebalance", BUCKET_COL)
+        rows = rows.withColumn(BUCKET_COL, self._bucket())
+        ((rows if gathered else rows.hint("rebalance", BUCKET_COL))
          .write.partitionBy(BUCKET_COL).option("compression", "snappy").parquet(f"{self.root}/{folder}"))
         return folder
 
@@ -131,9 +136,9 @@ class BucketedTable:
         self._remove_unneeded()
 
     def replace(self, rows: DataFrame, buckets: list[int] | None = None, batch_id: int | None = None,
-                stream: str = "changes") -> None:
+                stream: str = "changes", gathered: bool = False) -> None:
         """Write rows and make them the contents of ``buckets`` (of the whole table if None)."""
-        self.publish(self.stage(rows), rows.schema, buckets, batch_id, stream)
+        self.publish(self.stage(rows, gathered), rows.schema, buckets, batch_id, stream)
 
     def show(self, version: Manifest | None = None) -> None:
         """Point the catalog's view at a version, the newest if not given."""

@@ -131,7 +131,7 @@ def apply_batch(spark: SparkSession, target: CdcTarget, batch: DataFrame, batch_
         return
     changes = valid_changes(target, batch)
     touched = store.touched(changes)
-    store.replace(merge(target, store.read_stored(touched), changes), touched, batch_id)
+    store.replace(merge(target, store.read_stored(touched), changes), touched, batch_id, gathered=True)
 
 
 @dataclass
@@ -159,10 +159,12 @@ def stage_upsert(spark: SparkSession, target: CdcTarget, batch: DataFrame) -> Up
     touched = store.touched(changes)
     previous = store.read_stored(touched)
     rows = merge(target, previous, changes)
-    staged = store.stage(rows)
+    staged = store.stage(rows, gathered=True)
+    new = store.read_staged(staged, rows.schema)
+    if previous is None:
+        return Upsert(store, new, rows.where(F.lit(False)), staged, rows, touched)
     changed = changes.select(*keys).distinct()
-    old = rows.where(F.lit(False)) if previous is None else previous.join(changed, keys, "left_semi")
-    return Upsert(store, store.read_staged(staged, rows.schema).join(changed, keys, "left_semi"), old, staged, rows, touched)
+    return Upsert(store, new.join(changed, keys, "left_semi"), previous.join(changed, keys, "left_semi"), staged, rows, touched)
 
 
 def start_target(spark: SparkSession, target: CdcTarget) -> StreamingQuery:

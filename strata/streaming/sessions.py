@@ -19,6 +19,8 @@ from strata.streaming.buckets import BucketedTable
 from strata.streaming.gold import CdcTarget, stage_upsert
 
 SESSION_GAP = "30 minutes"
+# Plays that one task cuts into sessions, whatever the session's number of shuffle partitions.
+PLAYS_PER_TASK = 250_000
 LISTENER = "user_id"
 TIME = "stream_timestamp"
 
@@ -62,7 +64,9 @@ def apply_plays(spark: SparkSession, state: SessionState, batch: DataFrame, batc
             new = stored.join(old, [LISTENER, *state.plays.keys], "left_anti").unionByName(new)
         by_listener.replace(new, touched, batch_id)
     if batch_id > sessions.last_batch():
-        sessions.replace(sessions_of(by_listener.read_stored(touched)), touched, batch_id)
+        plays = by_listener.read_stored(touched)
+        tasks = plays.count() // PLAYS_PER_TASK + 1
+        sessions.replace(sessions_of(plays.repartition(tasks, LISTENER)), touched, batch_id, gathered=True)
     upsert.publish(batch_id)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from strata.operators import scd
 from strata.session import Workspace
 from strata.streaming import buckets
 from strata.streaming.gold import CdcTarget, apply_batch
@@ -61,3 +62,15 @@ def test_table_without_rows(spark):
     assert spark.read.table(target.table).collect() == [] == target.store(spark).read_rows().collect()
     apply_batch(spark, target, spark.createDataFrame([(1, 1, "a")], SCHEMA), 1)
     assert spark.read.table(target.table).count() == 1
+
+
+def test_rows_gathered_by_key_are_stored_without_another_shuffle(spark):
+    ws, jobs = Workspace.create(spark, "gathered"), {}
+    rows = scd.latest_per_key(spark.range(1000).selectExpr("int(id % 300) AS k", "int(id) AS seq", "'a' AS v"), "k", "seq")
+    for gathered in (False, True):
+        table = buckets.BucketedTable(spark, ws.table("gold", f"t_{gathered}"), ws.path("gold", f"t_{gathered}"), ["k"], 4)
+        spark.sparkContext.setJobGroup(table.root, "store rows")
+        folder = table.stage(rows, gathered)
+        jobs[gathered] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(table.root))
+        assert table.read_staged(folder, rows.schema).exceptAll(rows).count() == 0
+    assert jobs[True] < jobs[False]

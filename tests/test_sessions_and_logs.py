@@ -42,6 +42,16 @@ def test_sessions_merge_split_and_move_between_batches(spark):
     assert sorted(map(repr, state.sessions.read_rows().collect())) == sorted(map(repr, want.collect()))
 
 
+def test_tasks_that_cut_sessions_grow_with_the_plays(spark, monkeypatch):
+    start, cut, tasks = dt.datetime(2025, 1, 1), sessions.sessions_of, []
+    plays = [(n, n, 7, 0, 10, "phone", start, start) for n in range(200)]
+    monkeypatch.setattr(sessions, "PLAYS_PER_TASK", 10)
+    monkeypatch.setattr(sessions, "sessions_of", lambda rows: tasks.append(rows.rdd.getNumPartitions()) or cut(rows))
+    state = listeners.session_state(Workspace.create(spark, "session_tasks"), buckets=2)
+    sessions.apply_plays(spark, state, spark.createDataFrame(plays, STREAM.schema), 0)
+    assert tasks == [21] and state.sessions.read_rows().count() == 200
+
+
 def test_rule_log_counts_each_batch_once(spark):
     ws = Workspace.create(spark, "rules")
     rules = {"valid_k": F.col("k").isNotNull(), "small": F.col("k") < 3}
