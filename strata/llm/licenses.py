@@ -2,9 +2,10 @@
 
 A sparse logistic regression over word pairs and triples tells licence families
 from each other, from other licences and from ordinary text. It is trained on the notices below, on
-their own and inside surrounding text, against a bounded sample of the corpus's
-paragraphs. Its features are the word groups of the notices, so a paragraph that
-has none of them is ordinary text by construction and is set aside early. A
+their own and inside surrounding text, against all paragraphs of the corpus.
+Its features are the word groups of the notices, so a paragraph that
+has none of them is ordinary text by construction and is set aside early, and
+paragraphs with the same groups are one training row with their number as weight. A
 predicted family stands if its probability exceeds what ordinary text reaches
 and one of its notices is found in the paragraph; a licence-like paragraph that
 fails either test is reported as ``unknown``. Everything runs as DataFrame
@@ -18,11 +19,13 @@ import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel, NGram
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.sampling import bounded_sample
 from strata.session import Workspace
 from strata.sources.tables import read_table
 
@@ -62,9 +65,10 @@ OTHER_NOTICES = [
     "Licensed under the Artistic License 2.0.",
     "Use of this source code is governed by a license that can be found in the LICENSE file.",
 ]
-SAMPLE_PARAGRAPHS = 4_000
+# What all ordinary paragraphs weigh together in training, against all notices.
+ORDINARY_WEIGHT = 6.0
 MIN_PROBABILITY = 0.5
-# Ordinary paragraphs of the sample that may exceed the probability a family needs.
+# Share of ordinary paragraphs that may exceed the probability a family needs.
 FALSE_ALARMS = 0.001
 MIN_TEMPLATE_SHARE = 0.8
 
@@ -132,46 +136,76 @@ def _template_share(words: Column, notice_words: Column) -> Column:
     return F.size(F.array_intersect(notice_words, words)) / F.size(F.array_distinct(notice_words))
 
 
-def fit_license_model(docs: DataFrame, text_col: str = "text",
-                      sample_paragraphs: int = SAMPLE_PARAGRAPHS) -> LicenseModel:
-    """Train on the notices and at most ``sample_paragraphs`` paragraphs, chosen by their hash.
+def _any_of(words: list[str]) -> str:
+    """Pattern of any of ``words``, branching letter by letter."""
+    rests: dict[str, list[str]] = {}
+    for word in sorted(set(words)):
+        if word:
+            rests.setdefault(word[0], []).append(word[1:])
+    return f"(?:{'|'.join(c + _any_of(r) for c, r in rests.items())})" + "?" * ("" in words) if rests else ""
 
-    Paragraphs that resemble a notice are left out of the sample. An empty
-    corpus leaves the notices alone, against one empty paragraph.
+
+def _known_words(text: Column, known: list[str]) -> Column:
+    """The words of a text that are among ``known``, in order, with ``-`` where others lie between."""
+    word, spaced = _any_of(known), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
+    marked = F.regexp_replace(spaced, rf"(?<![^ ])(?!{word}(?![^ ]))[^ ]+", "-")
+    return F.split(F.regexp_replace(marked, r" ?-[- ]*", " - "), " ")
+
+
+def _with_features(rows: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """``rows`` with ``features``: which word groups of the vocabulary occur in ``words``."""
+    for n, name in ((2, "pairs"), (3, "triples")):
+        rows = NGram(n=n, inputCol="words", outputCol=name).transform(rows)
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "groups", "features", binary=True)
+    return vectorizer.transform(rows.withColumn("groups", F.concat("pairs", "triples"))).drop("pairs", "triples", "groups")
+
+
+def _ordinary_paragraphs(docs: DataFrame, text_col: str, vocabulary: list[str]) -> DataFrame:
+    """``features`` of all different paragraphs that resemble no notice, and how many ``paragraphs`` have them."""
+    notices = _notices(docs.sparkSession).select(F.array_distinct(_words(F.col("notice"))).alias("notice_words"))
+    known = sorted({word for group in vocabulary for word in group.split(" ")})
+    texts = docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text"))
+    paragraphs = _paragraphs(texts, "id", "text").select(
+        F.xxhash64("content").alias("text_hash"), _known_words(F.col("content"), known).alias("words")).distinct()
+    found = paragraphs.withColumn("known_words", F.array_distinct("words"))
+    resembles = ((2 * F.size("known_words") > F.size("notice_words"))
+                 & (_template_share(F.col("known_words"), F.col("notice_words")) > 0.5))
+    ordinary = found.join(F.broadcast(notices), resembles, "left_anti")
+    return _with_features(ordinary, vocabulary).groupBy("features").agg(F.count(F.lit(1)).alias("paragraphs"))
+
+
+def fit_license_model(docs: DataFrame, text_col: str = "text") -> LicenseModel:
+    """Train on the notices and on every paragraph of the texts that resembles none of them.
+
+    A paragraph counts once, however often it is repeated. An empty corpus
+    leaves the notices alone, against one empty paragraph.
     """
     spark = docs.sparkSession
     space = Workspace.create(spark, "licenses")
-    notices = _notices(spark).withColumn("notice_words", _words(F.col("notice")))
-    texts = docs.select(F.lit(0).alias("id"), F.col(text_col).alias("text"))
-    paragraphs = _paragraphs(bounded_sample(texts, F.col("text"), sample_paragraphs), "id", "text")
-    sampled = (bounded_sample(paragraphs.select("content"), F.col("content"), sample_paragraphs).distinct()
-               .withColumn("words", _words(F.col("content"))))
-    ordinary = sampled.join(F.broadcast(notices), _template_share(F.col("words"), F.col("notice_words")) > 0.5,
-                            "left_anti").select("words")
-    ordinary.union(spark.createDataFrame([([],)], "words array<string>")).write.parquet(space.path("ordinary"))
+    notices = _notices(spark).select("family", _words(F.col("notice")).alias("words"))
+    vocabulary = sorted({g for r in notices.select(_groups(F.col("words")).alias("groups")).collect() for g in r.groups})
+    nothing = _with_features(spark.createDataFrame([([],)], "words array<string>"), vocabulary)
+    (_ordinary_paragraphs(docs, text_col, vocabulary)
+     .unionByName(nothing.select("features", F.lit(1).cast("long").alias("paragraphs"))).write.parquet(space.path("ordinary")))
     ordinary = spark.read.parquet(space.path("ordinary"))
-    # Each notice alone and between the words of ordinary paragraphs.
-    around = F.broadcast(ordinary.orderBy(F.xxhash64("words")).limit(20))
-    inside = notices.crossJoin(around).select("family", F.concat(
-        F.slice("words", 1, 12), "notice_words", F.slice("words", 13, 12)).alias("words"))
-    rows = (notices.select("family", F.col("notice_words").alias("words")).union(inside)
-            .union(ordinary.select(F.lit(ORDINARY), "words")))
-    labels = [ORDINARY, *NOTICES, UNKNOWN]
-    vocabulary = sorted({g for r in notices.select(_groups(F.col("notice_words")).alias("groups")).collect()
-                         for g in r.groups})
-    vectorizer = CountVectorizer(inputCol="groups", outputCol="features", binary=True).fit(
-        spark.createDataFrame([(vocabulary,)], "groups array<string>"))
-    number = F.array_position(F.array(*map(F.lit, labels)), F.col("family")) - 1
-    training = vectorizer.transform(rows.select(number.cast("double").alias("label"),
-                                                _groups(F.col("words")).alias("groups")))
-    fitted = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60).fit(training)
+    usual, number = ordinary.agg(Summarizer.mean(F.col("features"), F.col("paragraphs").cast("double")),
+                                 F.sum("paragraphs")).first()
+    # Each notice alone, and amid as much of other word groups as paragraphs have on average.
+    labels, rows = [ORDINARY, *NOTICES, UNKNOWN], []
+    known = _with_features(notices, vocabulary).select("family", "features").collect()
+    for family, alone in known:
+        amid = Vectors.dense([max(pair) for pair in zip(alone.toArray().tolist(), usual.toArray().tolist())])
+        rows += [(float(labels.index(family)), features, 0.5 / len(known)) for features in (alone, amid)]
+    training = ordinary.select(F.lit(0.0).alias("label"), "features", (F.col("paragraphs") * (ORDINARY_WEIGHT / number)).alias("weight"))
+    fitted = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=60, weightCol="weight").fit(
+        training.union(spark.createDataFrame(rows, training.schema)))
     weights = fitted.coefficientMatrix.toArray()
-    model = LicenseModel(labels, fitted.interceptVector.toArray().tolist(),
-                         {g: weights[:, i].tolist() for i, g in enumerate(vectorizer.vocabulary)}, 0.0)
-    # The probability that all but a few ordinary paragraphs stay below.
-    ordinary_top = _classify(ordinary.select(F.array_join("words", " ").alias("content")).distinct(), model) \
-        .agg(F.percentile("probability", 1 - FALSE_ALARMS)).first()[0]
-    return LicenseModel(labels, model.intercepts, model.weights, max(MIN_PROBABILITY, ordinary_top or 0.0))
+    # The probability that all but a few ordinary paragraphs stay below, rounded so that few values are counted.
+    chances = vector_to_array(F.col("probability"))
+    ordinary_top = fitted.transform(ordinary).agg(F.percentile(
+        F.round(F.array_max(F.slice(chances, 2, len(labels))), 4), 1 - FALSE_ALARMS, F.col("paragraphs"))).first()[0]
+    return LicenseModel(labels, fitted.interceptVector.toArray().tolist(),
+                        {g: weights[:, i].tolist() for i, g in enumerate(vocabulary)}, max(MIN_PROBABILITY, ordinary_top))
 
 
 def _classify(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:

@@ -46,3 +46,13 @@ def test_documents(spark, sf001):
     found = licenses.document_licenses(spark, sf001).collect()
     assert want and {(r.doc_id, r.paragraph) for r in found if r.family != "unknown"} == want
     assert len(found) < 1.2 * len(want)
+
+
+def test_model_learns_from_every_paragraph(spark):
+    # Made-up texts: only the last hundredth of them uses a pair of words that the notices have too.
+    texts = [(f"Line {i} is plain.",) for i in range(9_900)] + [(f"Line {i} is subject to rain.",) for i in range(9_900, 10_000)]
+    usual, rare = (spark.createDataFrame(rows, "text string") for rows in (texts[:9_900], texts))
+    before, after = (licenses.fit_license_model(docs).weights["subject to"] for docs in (usual, rare))
+    assert after[0] - max(after[1:]) > before[0] - max(before[1:]) + 0.1
+    copies = licenses.fit_license_model(rare.union(rare)).weights["subject to"]
+    assert all(abs(a - b) < 1e-3 for a, b in zip(copies, after))
