@@ -66,9 +66,9 @@ def yearly_recap(plays: DataFrame, tracks: DataFrame, artists: DataFrame) -> Dat
     per_track = (plays.where("user_id is not null")
                  .groupBy(calendar_year("stream_timestamp").alias("year"), "user_id", "track_id")
                  .agg(F.count(F.lit(1)).alias("plays"), F.sum("listen_duration").alias("listen"))
-                 .join(tracks.select("track_id", "track_name", "artist_id"), "track_id", "left"))
+                 .join(tracks.select("track_id", "artist_id"), "track_id", "left"))
     # The least of (-plays, id) is the most played, and the smallest id among equals.
-    track = F.when(F.col("track_id").isNotNull(), F.struct((-F.col("plays")).alias("rank"), "track_id", "track_name"))
+    track = F.when(F.col("track_id").isNotNull(), F.struct((-F.col("plays")).alias("rank"), "track_id"))
     artist = F.when(F.col("artist_id").isNotNull(), F.struct((-F.col("plays")).alias("rank"), "artist_id"))
     per_artist = per_track.groupBy(*listener, "artist_id").agg(
         F.sum("plays").alias("plays"), F.sum("listen").alias("listen"), F.count("track_id").alias("tracks"),
@@ -76,11 +76,13 @@ def yearly_recap(plays: DataFrame, tracks: DataFrame, artists: DataFrame) -> Dat
     recap = per_artist.groupBy(*listener).agg(
         F.sum("plays").alias("total_streams"), F.sum("listen").alias("total_listen_duration"),
         F.sum("tracks").alias("distinct_tracks"), F.min("track").alias("track"), F.min(artist).alias("artist"))
-    names = artists.select(F.col("artist_id").alias("top_artist_id"), F.col("artist_name").alias("top_artist_name"))
+    # Names join last, so that no sort of all pairs of listener and track carries them.
+    track_names = tracks.select(F.col("track_id").alias("top_track_id"), F.col("track_name").alias("top_track_name"))
+    artist_names = artists.select(F.col("artist_id").alias("top_artist_id"), F.col("artist_name").alias("top_artist_name"))
     return (recap.select(*listener, "total_streams", "total_listen_duration", "distinct_tracks",
-                         F.col("track.track_id").alias("top_track_id"), F.col("track.track_name").alias("top_track_name"),
+                         F.col("track.track_id").alias("top_track_id"),
                          F.col("artist.artist_id").alias("top_artist_id"))
-            .join(names, "top_artist_id", "left")
+            .join(track_names, "top_track_id", "left").join(artist_names, "top_artist_id", "left")
             .select(*listener, "total_streams", "total_listen_duration", "distinct_tracks",
                     "top_track_id", "top_track_name", "top_artist_id", "top_artist_name"))
 

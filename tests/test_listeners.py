@@ -48,3 +48,16 @@ def test_devices_differ_by_inner_white_space_only(spark):
     rows = [("　Smart TV ", 10), ("smart tv", 30), ("smart  tv", 5), (" \t", None), (None, 1)]
     got = O.avg_listen_per_device(spark.createDataFrame(rows, "device_type string, listen_duration int"))
     assert {tuple(r) for r in got.collect()} == {("smart tv", 20.0), ("smart  tv", 5.0), ("", None), (None, 1.0)}
+
+
+def test_recap_groups_plays_without_names(spark):
+    plays = spark.createDataFrame([(1, 7, 5, 10), (2, 7, 5, None), (3, 7, 6, 1), (4, 8, None, 2)],
+                                  "stream_id long, user_id long, track_id long, listen_duration int") \
+        .selectExpr("*", "timestamp_ntz'2025-03-01 00:00:00' AS stream_timestamp")
+    tracks = spark.createDataFrame([(5, "Five", 1), (6, "Six", 2)], "track_id long, track_name string, artist_id long")
+    artists = spark.createDataFrame([(1, "One")], "artist_id long, artist_name string")
+    recap = O.yearly_recap(plays, tracks, artists)
+    assert sorted(map(tuple, recap.collect()), key=lambda r: r[1]) == [
+        (2025, 7, 3, 11, 2, 5, "Five", 1, "One"), (2025, 8, 1, 2, 0, None, None, None, None)]
+    plan = recap._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.split("\n") if "Aggregate" in line and "track_name" in line]
