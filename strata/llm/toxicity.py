@@ -206,7 +206,9 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
         hessian = (design * (p * (1 - p))[:, None]).T @ design + 1e-3 * np.eye(2)
         beta += np.clip(np.linalg.solve(hessian, design.T @ (target - p) - 1e-3 * beta), -2, 2)
-    return ToxicityModel(weights, location, scale, float(max(beta[0], 0)), float(beta[1]))
+    if beta[0] <= 0:  # The evidence tells nothing, so every text gets the share of toxic ones.
+        beta = np.array([0.0, np.log(target.mean() / (1 - target.mean()))])
+    return ToxicityModel(weights, location, scale, float(beta[0]), float(beta[1]))
 
 
 def _segments(rows: DataFrame, model: ToxicityModel, *keep: str) -> DataFrame:
