@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain, compress
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,11 +35,14 @@ TOP = 2000
 # Buckets of the phrase bitmap; Spark's bitmap functions hold 32,768 of them in a row.
 BITMAP_BITS = 1 << 27
 ROW_BITS = 1 << 15
-CACHE_WORDS = 1_000_000
-CHUNK_BYTES = 1 << 22
-# Phrases that a task counts before it hands their counts on.
-HELD_PHRASES = 400_000
-HELD_HASHES = 1 << 22
+CHUNK_BYTES = 1 << 20
+# Bytes of different words that a task keeps, and what each takes beside its own length.
+KEPT_BYTES = 1 << 25
+WORD_BYTES = 128
+# Words of phrases that a task gathers before it counts the phrases and hands them on.
+HELD_WORDS = 1 << 23
+HELD_HASHES = 1 << 21
+BATCH_PHRASES = 100_000
 
 # Ends a piece of text. It stands between pieces as a word of its own.
 BREAK = b"."
@@ -46,14 +50,25 @@ _ends = b".,;:!?\n\x0b\x0c\r"
 _plain = bytes.maketrans(_ends + bytes(range(65, 91)), BREAK * len(_ends) + bytes(range(97, 123)))
 
 
-class _WordHashes(dict):
-    """64-bit hash by word, 0 for a break; a full cache takes no more words."""
+class _Words(dict):
+    """Numbers of words in the order of their first occurrence; a break has 0."""
+
+    def __init__(self) -> None:
+        super().__init__({BREAK: 0})
+        self.hashes = np.zeros(1, np.uint64)
+        self.size = 0
 
     def __missing__(self, word: bytes) -> int:
-        value = 0 if word == BREAK else xxhash.xxh64_intdigest(word) | 1
-        if len(self) < CACHE_WORDS:
-            self[word] = value
-        return value
+        self[word] = number = len(self)
+        return number
+
+    def number(self, words: list[bytes]) -> np.ndarray:
+        """The numbers of ``words``; ``hashes`` then holds the 64-bit hash of each number, 0 for a break."""
+        numbers = np.fromiter(map(self.__getitem__, words), np.int32, len(words))
+        new = list(islice(self, len(self.hashes), None))
+        self.size += sum(map(len, new)) + len(new) * WORD_BYTES
+        self.hashes = np.append(self.hashes, np.fromiter((xxhash.xxh64_intdigest(w) | 1 for w in new), np.uint64, len(new)))
+        return numbers
 
 
 def list_words(texts: list[bytes]) -> list[bytes]:
@@ -117,18 +132,19 @@ def _mine(texts: DataFrame, length: int, frequent: list, min_count: int, shards:
                                 pa.array(counts.astype(np.int32))], names=["shard", "phrase", "n"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, held, size, shard = _WordHashes(), [], 0, 0
+        known, held, size, shard = _Words(), [], 0, 0
         for batch in batches:
             shard = batch.column("shard")[0].as_py() if len(batch) else shard
             for lang, chunk in _chunks(batch):
-                words = list_words(chunk)
-                words = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-                hashes = _possible(words, lang, length, shared.value)
+                numbers = known.number(list_words(chunk))
+                hashes = _possible(known.hashes[numbers], lang, length, shared.value)
                 held.append(hashes[hashes != 0])
                 size += len(held[-1])
                 if size >= HELD_HASHES:
                     yield count(shard, held)
                     held, size = [], 0
+                if known.size >= KEPT_BYTES:
+                    known = _Words()
         if held:
             yield count(shard, held)
 
@@ -145,6 +161,62 @@ def _mine(texts: DataFrame, length: int, frequent: list, min_count: int, shards:
     return bitmap.reshape(-1)
 
 
+def _phrase_batch(langs, phrases, words: int, counts) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(langs, pa.string()), pa.array(phrases, pa.string()),
+                            pa.array(np.full(len(counts), words, np.int32)), pa.array(counts, pa.int64())],
+                           names=["lang", "phrase", "words", "n"])
+
+
+def _counted(known: _Words, held: dict[tuple[str, int], list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Different phrases with their counts. ``held`` has a row of word numbers for each place in the phrases.
+
+    Phrases come in order: neighbours then share their beginnings, which shuffles in less space.
+    """
+    words = pa.array(list(known), pa.binary())
+    order = pc.array_sort_indices(words)
+    words, ranks = words.take(order), np.empty(len(words), np.int32)
+    ranks[order.to_numpy()] = np.arange(len(words))
+    bits = len(words).bit_length()
+    while held:
+        (lang, length), parts = held.popitem()
+        places = ranks[np.concatenate(parts, axis=1)]
+        del parts
+        keys = places[0].astype(np.int64)
+        for place in places[1:]:
+            if keys.max(initial=0) >> (63 - bits):
+                keys = np.unique(keys, return_inverse=True)[1]
+            keys = keys << bits | place
+        _, first, counts = np.unique(keys, return_index=True, return_counts=True)
+        for start in range(0, len(first), BATCH_PHRASES):
+            some = slice(start, start + BATCH_PHRASES)
+            phrases = pc.binary_join_element_wise(*(words.take(pa.array(p)) for p in places[:, first[some]]), b" ")
+            yield _phrase_batch([lang] * len(phrases), phrases.cast(pa.string()), length, counts[some])
+
+
+def _count(batches: Iterator[pa.RecordBatch], frequent: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts of all words, of each word, and of the phrases in the bitmaps ``frequent``, by language.
+
+    A phrase or language may come several times; its counts add up.
+    """
+    known, totals, held, size = _Words(), Counter(), defaultdict(list), 0
+    for batch in batches:
+        for lang, chunk in _chunks(batch):
+            numbers = known.number(list_words(chunk))
+            hashes, seed = known.hashes[numbers], xxhash.xxh64_intdigest(lang.encode())
+            totals[lang] += int(np.count_nonzero(numbers))
+            chosen = [numbers != 0, *(_has(bitmap, phrase_hashes(hashes, length, seed))
+                                      for length, bitmap in enumerate(frequent, 2))]
+            for length, starts in enumerate(map(np.flatnonzero, chosen), 1):
+                held[lang, length].append(np.stack([numbers[starts + i] for i in range(length)]))
+                size += held[lang, length][-1].size
+            if size >= HELD_WORDS or known.size >= KEPT_BYTES:
+                yield from _counted(known, held)
+                held, size = defaultdict(list), 0
+                known = _Words() if known.size >= KEPT_BYTES else known
+    yield from _counted(known, held)
+    yield _phrase_batch(list(totals), [""] * len(totals), 0, list(totals.values()))
+
+
 def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", min_count: int = MIN_COUNT,
                   max_words: int = MAX_WORDS, shards: int = SHARDS) -> DataFrame:
     """Phrases of up to ``max_words`` words that occur ``min_count`` times or more in a language.
@@ -158,37 +230,7 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     for length in range(2, max_words + 1):
         frequent.append(_mine(texts, length, frequent, min_count, shards))
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
-
-    def pack(held: dict[tuple[str, int], Counter]) -> pa.RecordBatch:
-        # Neighbours in order share their beginnings, which shuffles in less space.
-        ordered = {key: sorted(counts) for key, counts in held.items()}
-        sizes = [len(phrases) for phrases in ordered.values()]
-        langs, lengths = (np.repeat(np.array(names, object), sizes) for names in zip(*held))
-        phrases = pa.array(chain.from_iterable(ordered.values()), pa.binary())
-        counts = pa.array(chain.from_iterable(map(held[key].__getitem__, p) for key, p in ordered.items()), pa.int64())
-        return pa.record_batch([pa.array(langs, pa.string()), phrases.cast(pa.string()), pa.array(lengths, pa.int32()),
-                                counts], names=["lang", "phrase", "words", "n"])
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, held = _WordHashes(), defaultdict(Counter)
-        for batch in batches:
-            for lang, chunk in _chunks(batch):
-                words = list_words(chunk)
-                hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-                seed = xxhash.xxh64_intdigest(lang.encode())
-                held[lang, 0][b""] += int(np.count_nonzero(hashes))
-                held[lang, 1].update(compress(words, hashes != 0))
-                for length, bitmap in enumerate(shared.value, 2):
-                    chosen = _has(bitmap, phrase_hashes(hashes, length, seed))
-                    held[lang, length].update(
-                        map(b" ".join, compress(zip(*(words[i:] for i in range(length))), chosen)))
-                if sum(map(len, held.values())) >= HELD_PHRASES:
-                    yield pack(held)
-                    held = defaultdict(Counter)
-        if held:
-            yield pack(held)
-
-    return (texts.mapInArrow(scan, "lang string, phrase string, words int, n long")
+    return (texts.mapInArrow(lambda batches: _count(batches, shared.value), "lang string, phrase string, words int, n long")
             .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
             .where((F.col("words") == 0) | (F.col("n") >= min_count)))
 

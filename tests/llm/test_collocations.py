@@ -2,9 +2,12 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from strata.llm import collocations
@@ -62,3 +65,14 @@ def test_a_phrase_has_one_hash_wherever_it_stands():
     words = np.array([5, 7, 9, 0, 5, 7, 9], np.uint64)
     hashes = collocations.phrase_hashes(words, 3, 1)
     assert hashes[0] == hashes[4] != 0 and not hashes[1:4].any()
+
+
+def test_a_task_keeps_few_of_many_long_words():
+    texts = (" ".join(f"{word:01000}" for word in range(start, start + 1000)) for start in range(0, 150_000, 1000))
+    batches = (pa.record_batch([["en"], [text]], names=["lang", "text"]) for text in texts)
+    none = [np.zeros(collocations.BITMAP_BITS // 8, np.uint8)] * 2
+    tracemalloc.start()
+    counted = sum(pc.sum(b["n"]).as_py() for b in collocations._count(batches, none) if b["words"][0].as_py() == 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 150_000 and peak < 100 << 20
