@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 START_AT = "__START_AT"
 END_AT = "__END_AT"
+CHANGED = "__changed"
+BEFORE = "__before"
 
 Keys = str | Sequence[str]
 
@@ -132,6 +134,30 @@ def latest_per_key(df: DataFrame, keys: Keys, sequence: str) -> DataFrame:
                            for c in df.columns])
 
 
+def upsert(stored: DataFrame | None, changes: DataFrame, keys: Keys, sequence: str) -> DataFrame:
+    """``latest_per_key`` of a table that has one row per key already and of changes to it.
+
+    Stored rows meet the changes in a join, so they are neither aggregated nor
+    compared with a second copy of themselves. Adds ``CHANGED``, true where the
+    changes have the key, and ``BEFORE``, the stored row of such a key.
+    """
+    keys, columns = _keys(keys), changes.columns
+    latest = latest_per_key(changes, keys, sequence)
+    if stored is None:
+        stored = latest.where(F.lit(False))
+    ordered = [sequence, *(c for c in columns if c not in keys and c != sequence)]
+    old = stored.select(*(F.col(c).alias(f"__stored_{c}") for c in columns))
+    same = [F.col(k) == F.col(f"__stored_{k}") for k in keys]
+    has_old, has_new = F.col(f"__stored_{keys[0]}").isNotNull(), F.col(keys[0]).isNotNull()
+    now = F.greatest(F.when(has_new, F.struct(*ordered)),
+                     F.when(has_old, F.struct(*(F.col(f"__stored_{c}").alias(c) for c in ordered))))
+    before = F.when(has_old & has_new, F.struct(*(F.col(f"__stored_{c}").alias(c) for c in columns)))
+    return (latest.join(old, same, "full_outer")
+            .select(*(F.coalesce(k, f"__stored_{k}").alias(k) for k in keys), now.alias("__row"),
+                    has_new.alias(CHANGED), before.alias(BEFORE))
+            .select(*(F.col(c) if c in keys else F.col(f"__row.{c}").alias(c) for c in columns), CHANGED, BEFORE))
+
+
 def current_versions(df: DataFrame, keys: Keys, sequence: str,
                      start_col: str = START_AT, end_col: str = END_AT) -> DataFrame:
     """The open versions of ``scd2_history``: one row per key, computed without a window."""

@@ -106,12 +106,13 @@ class BucketedTable:
         """Write rows that no reader sees yet; returns the name of their folder.
 
         ``gathered`` rows come from an aggregation or window by the table's keys. They are
-        spread over tasks by key already and are written without another shuffle.
+        spread over tasks by key already and are written without another shuffle. Rows
+        are sorted by key, which stores them, and later shuffles them, in less space.
         """
         folder = f"rows_{uuid.uuid4().hex}"
         rows = rows.withColumn(BUCKET_COL, self._bucket())
-        ((rows if gathered else rows.hint("rebalance", BUCKET_COL))
-         .write.partitionBy(BUCKET_COL).option("compression", "snappy").parquet(f"{self.root}/{folder}"))
+        ((rows if gathered else rows.hint("rebalance", BUCKET_COL)).sortWithinPartitions(BUCKET_COL, *self.keys)
+         .write.partitionBy(BUCKET_COL).option("compression", "zstd").parquet(f"{self.root}/{folder}"))
         return folder
 
     def read_staged(self, folder: str, schema: T.StructType) -> DataFrame:

@@ -28,6 +28,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import scd
@@ -114,10 +115,12 @@ def run_staging(spark: SparkSession, flow: StagingFlow) -> dict[str, int]:
 
 def merge(target: CdcTarget, stored: DataFrame | None, changes: DataFrame) -> DataFrame:
     """The target's rows for the keys of ``stored`` and ``changes`` together."""
+    keys = list(target.keys)
+    if target.scd_type == 1:
+        return scd.upsert(stored, changes, keys, target.sequence).select(changes.columns)
     if stored is not None:
         changes = stored.select(changes.columns).unionByName(changes)
-    build = scd.latest_per_key if target.scd_type == 1 else scd.scd2_history
-    return build(changes, list(target.keys), target.sequence)
+    return scd.scd2_history(changes, keys, target.sequence)
 
 
 def valid_changes(target: CdcTarget, batch: DataFrame) -> DataFrame:
@@ -145,26 +148,27 @@ class Upsert:
     new: DataFrame
     old: DataFrame
     _staged: str
-    _rows: DataFrame
+    _schema: T.StructType
     _touched: list[int]
 
     def publish(self, batch_id: int) -> None:
-        self.store.publish(self._staged, self._rows.schema, self._touched, batch_id)
+        self.store.publish(self._staged, self._schema, self._touched, batch_id)
 
 
 def stage_upsert(spark: SparkSession, target: CdcTarget, batch: DataFrame) -> Upsert:
-    """Reduce a batch and the stored rows of its buckets to the latest row per key."""
-    store, keys = target.store(spark), list(target.keys)
+    """Reduce a batch and the stored rows of its buckets to the latest row per key.
+
+    What the batch has changed is written beside the rows, where readers of the
+    table don't see it, so that it needs no second look at the stored rows.
+    """
+    store = target.store(spark)
     changes = valid_changes(target, batch)
     touched = store.touched(changes)
-    previous = store.read_stored(touched)
-    rows = merge(target, previous, changes)
+    rows = scd.upsert(store.read_stored(touched), changes, list(target.keys), target.sequence)
     staged = store.stage(rows, gathered=True)
-    new = store.read_staged(staged, rows.schema)
-    if previous is None:
-        return Upsert(store, new, rows.where(F.lit(False)), staged, rows, touched)
-    changed = changes.select(*keys).distinct()
-    return Upsert(store, new.join(changed, keys, "left_semi"), previous.join(changed, keys, "left_semi"), staged, rows, touched)
+    changed = store.read_staged(staged, rows.schema).where(scd.CHANGED)
+    return Upsert(store, changed.select(changes.columns), changed.where(F.col(scd.BEFORE).isNotNull()).select(f"{scd.BEFORE}.*"),
+                  staged, rows.select(changes.columns).schema, touched)
 
 
 def start_target(spark: SparkSession, target: CdcTarget) -> StreamingQuery:

@@ -40,11 +40,14 @@ def with_cell(plays: DataFrame, ts_col: str = "stream_timestamp") -> DataFrame:
             .withColumn("year", calendar_year(ts)).withColumn("week", week_of_year(ts)))
 
 
-def cells_of(tagged: DataFrame) -> DataFrame:
-    """Per (user, year, week): plays, listening seconds, and how many plays have any."""
-    return (tagged.groupBy(*CELL)
-            .agg(F.count(F.lit(1)).alias("plays"), F.sum("listen_duration").alias("listen"),
-                 F.count("listen_duration").alias("listened")))
+def cell_parts(tagged: DataFrame, sign: int = 1) -> DataFrame:
+    """What each play adds to its (user, year, week): a play, listening seconds, and 1 if it has any.
+
+    A ``sign`` of -1 takes it away.
+    """
+    listen = F.col("listen_duration").cast("long")
+    return tagged.select(*CELL, F.lit(sign).cast("long").alias("plays"), (listen * sign).alias("listen"),
+                                   F.when(listen.isNotNull(), sign).otherwise(0).cast("long").alias("listened"))
 
 
 def add_cells(cells: DataFrame) -> DataFrame:
@@ -53,6 +56,11 @@ def add_cells(cells: DataFrame) -> DataFrame:
             .where("plays > 0").withColumn("listen", F.expr("CASE WHEN listened > 0 THEN listen END")))
 
 
+def cells_of(tagged: DataFrame) -> DataFrame:
+    """Per (user, year, week): plays, listening seconds, and how many plays have any."""
+    return add_cells(cell_parts(tagged))
+
+
 def kpis_from_cells(cells: DataFrame, users: DataFrame) -> DataFrame:
     joined = cells.join(users.select("user_id", "subscription_type"), "user_id", "inner")
     return (joined.groupBy("year", "week", "subscription_type")
@@ -90,11 +98,10 @@ def apply_plays(spark: SparkSession, state: WeeklyKpiState, batch: DataFrame,
         return
     upsert = stage_upsert(spark, state.plays, batch)
     if batch_id > cells.last_batch():
-        gone = cells_of(with_cell(upsert.old)).select(*CELL, *((-F.col(c)).alias(c) for c in ("plays", "listen", "listened")))
-        moved = cells_of(with_cell(upsert.new)).unionByName(gone)
+        moved = cell_parts(with_cell(upsert.new)).unionByName(cell_parts(with_cell(upsert.old), -1))
         of_users = cells.touched(moved)
         stored = cells.read_stored(of_users)
-        cells.replace(add_cells(moved if stored is None else moved.unionByName(stored)), of_users, batch_id)
+        cells.replace(add_cells(moved if stored is None else moved.unionByName(stored)), of_users, batch_id, gathered=True)
     refresh_kpi_table(spark, state)
     upsert.publish(batch_id)
 
