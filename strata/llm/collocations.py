@@ -40,7 +40,7 @@ CHUNK_BYTES = 1 << 20
 KEPT_BYTES = 1 << 25
 WORD_BYTES = 128
 # Words of phrases that a task gathers before it counts the phrases and hands them on.
-HELD_WORDS = 1 << 23
+HELD_WORDS = 1 << 22
 HELD_HASHES = 1 << 21
 BATCH_PHRASES = 100_000
 
