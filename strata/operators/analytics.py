@@ -6,12 +6,12 @@ callers decide whether plays are the type 1 fact and users the open versions.
 
 Plan notes, for large inputs:
 
-* Aggregations are pre-aggregated before any join whose output would be
-  grouped again (``user_weekly_kpis`` joins one row per user and week, not
-  one row per play), so the shuffle volume is bounded by distinct groups.
-* Joins to dimensions are plain equi-joins: the planner broadcasts a side
-  only when its measured size is under ``spark.sql.autoBroadcastJoinThreshold``
-  and otherwise sort-merges, with adaptive skew-join splitting hot keys.
+* Plays join the listeners with few columns and before they are grouped. If the
+  planner broadcasts the listeners (by their measured size), plays are combined
+  map-side and shuffled once; else the shuffle for the join also serves the
+  grouping by listener, and adaptive skew-join splitting takes hot keys.
+* Plays are counted per track before they join the tracks, so that join never
+  sees a hot track's raw plays.
 * Top-k per group is ``row_number`` plus a filter, which the planner turns
   into a ``WindowGroupLimit`` that keeps k rows per group before the shuffle.
 * The trailing window's cutoff is a scalar subquery over the data itself,
@@ -55,35 +55,30 @@ def user_weekly_kpis(plays: DataFrame, users: DataFrame,
                      group_col: str = "subscription_type") -> DataFrame:
     """Active users, plays and listening time per (year, week, ``group_col``).
 
-    Plays are first reduced to one row per (user, year, week) - the distinct
-    count then becomes a plain count after the join, with no distinct
-    aggregation and a join input bounded by users x weeks rather than plays.
+    ``users`` has one row per user. Plays are reduced to one row per (user,
+    year, week) first - the distinct count then becomes a plain count.
     """
-    per_user_week = (plays
-                     .where(F.col(user_key).isNotNull())
-                     .groupBy(F.col(user_key),
-                              year_fn(F.col(ts_col)).alias("year"),
-                              week_of_year(F.col(ts_col)).alias("week"))
+    joined = (plays.select(user_key, year_fn(F.col(ts_col)).alias("year"),
+                           week_of_year(F.col(ts_col)).alias("week"), "listen_duration")
+              .join(users.select(user_key, group_col), user_key, "inner"))
+    per_user_week = (joined.groupBy(user_key, "year", "week", group_col)
                      .agg(F.count(F.lit(1)).alias("plays"),
                           F.sum("listen_duration").alias("listen")))
-    joined = per_user_week.join(users.select(user_key, group_col), user_key, "inner")
-    return (joined.groupBy("year", "week", group_col)
+    return (per_user_week.groupBy("year", "week", group_col)
             .agg(F.count(F.lit(1)).alias("weekly_active_users"),
                  F.sum("plays").alias("total_streams"),
                  F.sum("listen").cast("bigint").alias("total_listen_duration")))
 
 
-def plays_per_user_track(plays: DataFrame) -> DataFrame:
-    """Plays counted per listener and track, so that joins never see a hot track's raw plays."""
-    return (plays.where("user_id is not null").groupBy("user_id", "track_id")
-            .agg(F.count(F.lit(1)).alias("plays")))
+def plays_per_country_track(plays: DataFrame, users: DataFrame) -> DataFrame:
+    """Plays counted per listener country and track; ``users`` has one row per user."""
+    return (plays.select("user_id", "track_id").join(users.select("user_id", "country"), "user_id", "inner")
+            .groupBy("country", "track_id").agg(F.count(F.lit(1)).alias("total_streams")))
 
 
 def top_tracks_per_country(plays: DataFrame, users: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most played tracks per listener country (ties: lower track_id first)."""
-    joined = plays_per_user_track(plays).join(users.select("user_id", "country"), "user_id", "inner")
-    counts = joined.groupBy("country", "track_id").agg(F.sum("plays").alias("total_streams"))
-    ranked = top_k_per_group(counts, ["country"],
+    ranked = top_k_per_group(plays_per_country_track(plays, users), ["country"],
                              [F.desc("total_streams"), F.asc_nulls_first("track_id")], k)
     return ranked.select("country", "track_id", "total_streams", "rank")
 
@@ -132,10 +127,8 @@ def listen_by_duration_flag(plays: DataFrame, tracks: DataFrame) -> DataFrame:
 def top_artists_per_country(plays: DataFrame, users: DataFrame, tracks: DataFrame,
                             k: int = 5) -> DataFrame:
     """The ``k`` most played artists per listener country, through the track dimension."""
-    joined = (plays_per_user_track(plays)
-              .join(users.select("user_id", "country"), "user_id", "inner")
-              .join(tracks.select("track_id", "artist_id"), "track_id", "inner"))
-    counts = joined.groupBy("country", "artist_id").agg(F.sum("plays").alias("total_streams"))
+    joined = plays_per_country_track(plays, users).join(tracks.select("track_id", "artist_id"), "track_id", "inner")
+    counts = joined.groupBy("country", "artist_id").agg(F.sum("total_streams").alias("total_streams"))
     ranked = top_k_per_group(counts, ["country"],
                              [F.desc("total_streams"), F.asc_nulls_first("artist_id")], k)
     return ranked.select("country", "artist_id", "total_streams", "rank")

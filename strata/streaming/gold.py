@@ -89,7 +89,7 @@ def start_staging(spark: SparkSession, flow: StagingFlow) -> StreamingQuery:
         rows = expect_or_drop(rows.observe(f"rules_{flow.name}", *metrics), flow.rules)
     return (rows.writeStream.format("parquet")
             .option("checkpointLocation", flow.checkpoint)
-            .option("path", flow.table_path)
+            .option("path", flow.table_path).option("compression", "zstd")
             .outputMode("append").trigger(availableNow=True)
             .toTable(flow.table))
 

@@ -199,7 +199,8 @@ def start(spark: SparkSession, flow: SilverFlow) -> StreamingQuery:
     if flow.dedup_keys:
         _create_table(spark, flow, out.schema)
         return writer.foreachBatch(lambda batch, number: append_unknown(spark, flow, batch, number)).start()
-    return writer.format("parquet").option("path", flow.table_path).outputMode("append").toTable(flow.table)
+    return (writer.format("parquet").option("path", flow.table_path).option("compression", "zstd")
+            .outputMode("append").toTable(flow.table))
 
 
 def run(spark: SparkSession, flow: SilverFlow) -> None:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+from datetime import datetime
+
 import pytest
 
+from strata.operators import analytics as A
 from strata.plans import analytics as P
 from strata.plans.model import SourceModel
 from tests.oracle import assert_same_rows
@@ -41,3 +45,19 @@ def test_refresh_works_out_the_plays_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(P, "refresh_kpis", look)
     P.refresh_from_source(None, SourceModel(spark, sf0001))
     assert all(shared[name] for name in ("user_weekly_kpis", "top_tracks_per_country", "avg_listen_duration_per_device"))
+
+
+def test_plays_are_shuffled_by_listener_once(spark, capsys):
+    plays = spark.createDataFrame([(1, 5, 30, datetime(2025, 1, 6)), (1, 5, None, datetime(2025, 1, 7)), (None, 5, 9, None)],
+                                  "user_id long, track_id long, listen_duration int, stream_timestamp timestamp_ntz")
+    users = spark.createDataFrame([(1, "free", "SE"), (2, "free", "SE")], "user_id long, subscription_type string, country string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for kpi, row in ((A.user_weekly_kpis, (2025, 2, "free", 1, 2, 30)), (A.top_tracks_per_country, ("SE", 5, 2, 1))):
+            kpi(plays, users).explain()
+            shuffles = re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out)
+            assert shuffles.count("user_id") == 2 and len(shuffles) <= 4, shuffles
+            assert [tuple(r) for r in kpi(plays, users).collect()] == [row]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
