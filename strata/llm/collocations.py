@@ -42,6 +42,8 @@ WORD_BYTES = 128
 # Words of phrases that a task gathers before it counts the phrases and hands them on.
 HELD_WORDS = 1 << 22
 HELD_HASHES = 1 << 21
+# Hashes of phrases are counted in ranges; within one, these low bits tell them apart.
+RANGE_BITS = 28
 BATCH_PHRASES = 100_000
 
 # Ends a piece of text. It stands between pieces as a word of its own.
@@ -122,15 +124,36 @@ def _possible(words: np.ndarray, lang: str, length: int, frequent: list[np.ndarr
     return hashes
 
 
+def _packed(shard: int, hashes: list[np.ndarray]) -> pa.RecordBatch:
+    """Different hashes and their counts, one row for each range of hashes.
+
+    Packed side by side, they shuffle in about half the space of a row each.
+    """
+    found, counts = np.unique(np.concatenate(hashes), return_counts=True)
+    ranges, starts = np.unique(found >> np.uint64(RANGE_BITS), return_index=True)
+    low = (found & np.uint64((1 << RANGE_BITS) - 1)).astype(np.uint32)
+    ends = [*starts[1:], len(found)]
+
+    def pack(values: np.ndarray) -> pa.Array:
+        return pa.array([values[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary())
+
+    return pa.record_batch([pa.array(np.full(len(ranges), shard, np.int32)), pa.array(ranges.astype(np.int32)),
+                            pack(low), pack(counts.astype(np.int32))], names=["shard", "range", "phrases", "counts"])
+
+
+def _frequent(packed: pa.Table, least: float) -> pa.Table:
+    """Bits of the phrases of one range that occur ``least`` times or more."""
+    phrases = np.frombuffer(b"".join(packed["phrases"].to_pylist()), np.uint32)
+    counts = np.frombuffer(b"".join(packed["counts"].to_pylist()), np.int32)
+    found, places = np.unique(phrases, return_inverse=True)
+    often = found[np.bincount(places, weights=counts) >= least]
+    return pa.table({"bit": (often & np.uint32(BITMAP_BITS - 1)).astype(np.int64) + 1})
+
+
 def _mine(texts: DataFrame, length: int, frequent: list, min_count: int, shards: int) -> np.ndarray:
     """Bitmap of the phrases of ``length`` words that are frequent in a shard."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
-    def count(shard: int, hashes: list[np.ndarray]) -> pa.RecordBatch:
-        found, counts = np.unique(np.concatenate(hashes), return_counts=True)
-        return pa.record_batch([pa.array(np.full(len(found), shard, np.int32)), pa.array(found.view(np.int64)),
-                                pa.array(counts.astype(np.int32))], names=["shard", "phrase", "n"])
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, held, size, shard = _Words(), [], 0, 0
         for batch in batches:
@@ -141,20 +164,18 @@ def _mine(texts: DataFrame, length: int, frequent: list, min_count: int, shards:
                 held.append(hashes[hashes != 0])
                 size += len(held[-1])
                 if size >= HELD_HASHES:
-                    yield count(shard, held)
+                    yield _packed(shard, held)
                     held, size = [], 0
                 if known.size >= KEPT_BYTES:
                     known = _Words()
         if held:
-            yield count(shard, held)
+            yield _packed(shard, held)
 
-    bit = F.col("phrase").bitwiseAND(F.lit(BITMAP_BITS - 1)) + 1
     rows = (texts.withColumn("shard", F.spark_partition_id() % shards)
-            .mapInArrow(scan, "shard int, phrase long, n int")
-            .groupBy("shard", "phrase").agg(F.sum("n").alias("n"))
-            .where(F.col("n") * shards >= min_count)
-            .groupBy(F.bitmap_bucket_number(bit).alias("row"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
+            .mapInArrow(scan, "shard int, range int, phrases binary, counts binary")
+            .groupBy("shard", "range").applyInArrow(lambda packed: _frequent(packed, min_count / shards), "bit long")
+            .groupBy(F.bitmap_bucket_number("bit").alias("row"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
     bitmap = np.zeros((BITMAP_BITS // ROW_BITS, ROW_BITS // 8), np.uint8)
     for row in rows.toLocalIterator():
         bitmap[row["row"] - 1] = np.frombuffer(row["bits"], np.uint8)

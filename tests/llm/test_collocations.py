@@ -67,6 +67,16 @@ def test_a_phrase_has_one_hash_wherever_it_stands():
     assert hashes[0] == hashes[4] != 0 and not hashes[1:4].any()
 
 
+def test_counts_of_phrases_are_handed_on_packed():
+    hashes = np.random.default_rng(1).integers(1 << 39, 1 << 40, 100_000, np.uint64)
+    packed = collocations._packed(1, [hashes, hashes[:10], np.array([], np.uint64)])
+    assert packed.num_rows <= 2048 and packed.nbytes < 9 * len(hashes)
+    bits = [b for r in range(packed.num_rows)
+            for b in collocations._frequent(pa.Table.from_batches([packed.slice(r, 1)]), 2)["bit"].to_pylist()]
+    assert sorted(bits) == sorted(int(h) % collocations.BITMAP_BITS + 1 for h in hashes[:10])
+    assert collocations._packed(0, [np.array([], np.uint64)]).num_rows == 0
+
+
 def test_a_task_keeps_few_of_many_long_words():
     texts = (" ".join(f"{word:01000}" for word in range(start, start + 1000)) for start in range(0, 150_000, 1000))
     batches = (pa.record_batch([["en"], [text]], names=["lang", "text"]) for text in texts)
